@@ -61,7 +61,7 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self._commits(table))
 
-    def read(self, table: str, schema: T.StructType) -> DataFrame:
+    def read(self, table: str, schema: T.StructType | str) -> DataFrame:
         """The committed rows of a table; an absent table reads as empty."""
         commits = self._commits(table)
         if not commits:
@@ -119,6 +119,10 @@ class TableStore:
             self._mirror_csv(table, written)
         return written
 
+    def append_log(self, table: str, rows: DataFrame) -> None:
+        """Appends rows without a key check, for change logs that readers reduce by key."""
+        self._write(table, "append", rows)
+
     def upsert(self, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
         """Batch rows replace stored rows of the same key; new keys are added.
 
