@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import nan_to_null, trim_space
+from tickframe.functions.joins import broadcast_if_small
 from tickframe.schemas import OHLCV
 
 DEFAULT_START = dt.date(2020, 1, 1)
@@ -83,8 +84,14 @@ def symbol_bars(feed: DataFrame, symbols: DataFrame, start=None, end=None) -> Da
 
 
 def watchlist_bars(feed: DataFrame, watchlist: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Clean bars of every watchlist symbol within one shared date range."""
-    return symbol_bars(feed, requested_symbols(watchlist), start, end)
+    """Clean bars of every watchlist symbol within one shared date range.
+
+    The watchlist's distinct symbols are counted (a scan of the small request
+    table) and broadcast when under the limit, so the feed is filtered
+    map-side and keeps its partial aggregation; past the limit Spark joins by
+    shuffle.
+    """
+    return symbol_bars(feed, broadcast_if_small(requested_symbols(watchlist)), start, end)
 
 
 def scan_requested_bars(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -96,7 +103,7 @@ def scan_requested_bars(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     range condition.
     """
     requests = watchlist.select("request_id", "ticker", "start_date", "end_date")
-    bars = symbol_bars(feed, requested_symbols(watchlist))
+    bars = symbol_bars(feed, broadcast_if_small(requested_symbols(watchlist)))
     joined = bars.join(requests, "ticker").where(
         (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))
     )

@@ -5,9 +5,10 @@ Labels and symbols are trimmed on read, an empty symbol counts as missing and
 the first line of a label within its kind wins. Lookups are exact and
 case-sensitive; the asset's own value is never trimmed.
 
-Scale: the lookup is bounded by the size of the lookup files and the symbols
-in use by it, so both are broadcast after a size check; the asset table and
-the bars are never shuffled for a lookup.
+Scale: the lookup is bounded by the size of the lookup files; it is counted
+(a scan of that small table) and broadcast, so neither the asset table nor the
+bar feed is shuffled for a lookup. Tables derived from assets or bars are
+joined without hints and sized by adaptive query execution at run time.
 """
 
 from __future__ import annotations
@@ -103,27 +104,43 @@ def distinct_benchmarks(assets: DataFrame, kinds=BENCHMARK_KINDS) -> DataFrame:
     return pairs.where(F.col("symbol").isNotNull()).distinct()
 
 
-def benchmark_bars(feed: DataFrame, used: DataFrame, as_of=DEFAULT_AS_OF, months: int = TRAILING_MONTHS) -> DataFrame:
-    """Clean bars of every symbol in ``used`` over the trailing window ending at ``as_of``."""
-    symbols = broadcast_if_small(used.select(F.col("symbol").alias("ticker")).distinct())
-    return trailing_bars(feed, symbols, as_of, months)
+def lookup_symbols(lookup: DataFrame) -> DataFrame:
+    """Every symbol named by the lookup files: a superset of the benchmarks in use."""
+    return lookup.where(F.col("symbol").isNotNull()).select(F.col("symbol").alias("ticker")).distinct()
 
 
-def benchmark_prices(feed: DataFrame, assets: DataFrame, kind: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def benchmark_bars(
+    feed: DataFrame, used: DataFrame, lookup: DataFrame, as_of=DEFAULT_AS_OF, months: int = TRAILING_MONTHS
+) -> DataFrame:
+    """Clean bars of every symbol in ``used`` over the trailing window ending at ``as_of``.
+
+    The feed is first narrowed, before its reduction, by a broadcast of the
+    lookup's symbols (counted on the small lookup itself); the symbols in use
+    are a subset of those, so the final semi-join runs on clean benchmark bars
+    only and Spark sizes it at run time.
+    """
+    candidates = broadcast_if_small(lookup_symbols(lookup))
+    bars = trailing_bars(feed, candidates, as_of, months)
+    return bars.join(used.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
+
+
+def benchmark_prices(feed: DataFrame, assets: DataFrame, lookup: DataFrame, kind: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Close and volume of one kind's benchmarks over the trailing three years."""
     used = distinct_benchmarks(assets, [kind])
-    return benchmark_bars(feed, used, as_of).select("ticker", "date", "close", "volume")
+    return benchmark_bars(feed, used, lookup, as_of).select("ticker", "date", "close", "volume")
 
 
-def etf_features(feed: DataFrame, assets: DataFrame, kinds=BENCHMARK_KINDS, as_of=DEFAULT_AS_OF) -> DataFrame:
+def etf_features(
+    feed: DataFrame, assets: DataFrame, lookup: DataFrame, kinds=BENCHMARK_KINDS, as_of=DEFAULT_AS_OF
+) -> DataFrame:
     """The twelve indicators per (kind, benchmark, date) on three trailing years.
 
     Indicators are computed once per symbol and then fanned out to every kind
     that uses it, so a symbol serving two kinds is not computed twice.
     """
     used = distinct_benchmarks(assets, kinds)
-    per_symbol = price_features(benchmark_bars(feed, used, as_of))
-    kinds_of = broadcast_if_small(used.withColumnRenamed("symbol", "ticker"))
+    per_symbol = price_features(benchmark_bars(feed, used, lookup, as_of))
+    kinds_of = used.withColumnRenamed("symbol", "ticker")
     return per_symbol.join(kinds_of, "ticker").select("kind", "ticker", "date", *INDICATORS)
 
 
@@ -131,7 +148,9 @@ def asset_benchmark_panel(features: DataFrame, assets: DataFrame, benchmark_feat
     """Each stock's daily return beside the same-day returns of its three benchmarks."""
     links = assets.select("ticker", *[BENCHMARK_COLUMN[k] for k in BENCHMARK_KINDS])
     out = features.select("ticker", "date", "return").join(links, "ticker", "left")
-    returns = broadcast_if_small(benchmark_features.select("kind", "ticker", "date", "return"))
+    # Benchmark rows are bounded by the lookup's symbols (counted when read) times
+    # the days of the trailing window, so this side is broadcast by that bound.
+    returns = F.broadcast(benchmark_features.select("kind", "ticker", "date", "return"))
     for kind in BENCHMARK_KINDS:
         col = BENCHMARK_COLUMN[kind]
         side = returns.where(F.col("kind") == kind).select(

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import all_present, ratio_change, series_window, up_label
-from tickframe.functions.joins import broadcast_if_small
 from tickframe.operators.indicators import complete_indicator_rows
 from tickframe.schemas import INDICATORS
 
@@ -64,7 +63,8 @@ def training_dataset(bars: DataFrame, fundamentals: DataFrame, macro: DataFrame)
     """Indicators, same-day fundamentals, same-day macro values and labels, sorted."""
     rows = features_with_labels(bars)
     with_fund = rows.join(fundamentals.select("ticker", "date", "market_cap", "pe_ratio"), ["ticker", "date"], "left")
-    with_macro = with_fund.join(broadcast_if_small(macro), "date", "left")
+    # The macro table has one row per calendar date, a bound that does not grow with the feed.
+    with_macro = with_fund.join(F.broadcast(macro), "date", "left")
     return with_macro.select(*TRAINING_COLUMNS).orderBy("ticker", "date")
 
 

@@ -87,7 +87,9 @@ def vix_series(feed: DataFrame, as_of=DEFAULT_AS_OF, months: int = VIX_MONTHS) -
     narrowed = feed.where(
         (F.col("date") >= F.add_months(F.lit(as_of), -months)) & (F.col("date") <= F.lit(as_of))
     )
-    index_rows = landed_bars(narrowed).where(F.col("ticker") == VOLATILITY_INDEX)
+    # The containment test is a cheap superset of the trimmed match that Parquet can use.
+    candidates = narrowed.where(F.col("ticker").contains(VOLATILITY_INDEX))
+    index_rows = landed_bars(candidates).where(F.col("ticker") == VOLATILITY_INDEX)
     return latest_bars(index_rows).select("date", F.col("close").alias("vix"))
 
 

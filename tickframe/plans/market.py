@@ -125,7 +125,9 @@ def distinct_benchmarks(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_prices(spark: SparkSession, root: str, kind: str, as_of: dt.date = BM.DEFAULT_AS_OF) -> DataFrame:
     BM.check_kinds([kind])
-    return BM.benchmark_prices(Landing(spark, root).bar_feed, asset_profiles(spark, root), kind, as_of)
+    return BM.benchmark_prices(
+        Landing(spark, root).bar_feed, asset_profiles(spark, root), benchmark_lookup(spark, root), kind, as_of
+    )
 
 
 def sector_prices(spark: SparkSession, root: str, as_of: dt.date = BM.DEFAULT_AS_OF) -> DataFrame:
@@ -148,7 +150,9 @@ def etf_features(
 ) -> DataFrame:
     """The twelve indicators on three trailing years of every benchmark in use."""
     kinds = BM.check_kinds(kinds)
-    return BM.etf_features(Landing(spark, root).bar_feed, asset_profiles(spark, root), kinds, as_of)
+    return BM.etf_features(
+        Landing(spark, root).bar_feed, asset_profiles(spark, root), benchmark_lookup(spark, root), kinds, as_of
+    )
 
 
 def asset_benchmark_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -83,8 +83,8 @@ def refresh(
     assets = store.read("assets", ASSETS)
 
     for kind in BENCHMARK_KINDS:
-        put(f"{kind}_prices", BM.benchmark_prices(land.bar_feed, assets, kind, as_of))
-        put(f"etf_features_{kind}", BM.etf_features(land.bar_feed, assets, [kind], as_of).drop("kind"))
+        put(f"{kind}_prices", BM.benchmark_prices(land.bar_feed, assets, lookup, kind, as_of))
+        put(f"etf_features_{kind}", BM.etf_features(land.bar_feed, assets, lookup, [kind], as_of).drop("kind"))
 
     parsed_macro = M.parse_macro_series(land.macro_observations)
     put("macro", M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), M.vix_series(land.bar_feed, as_of)))
