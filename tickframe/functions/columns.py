@@ -18,10 +18,15 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c, F.lit(None).cast("double"))
 
 
+# White-space characters trimmed from symbols and labels: space, tab, line feed,
+# vertical tab, form feed, carriage return.
+_WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def trim_space(c: Column | str) -> Column:
     """Removes surrounding white space (spaces, tabs, line breaks), keeping inner text."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
 def utc_date(ts: Column | str) -> Column:
