@@ -110,6 +110,38 @@ def scan_requested_bars(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     return joined.select("request_id", "ticker", "date", *OHLCV)
 
 
+def range_request(symbols: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """A bar request: every symbol of ``symbols`` over ``[start, end)``."""
+    return symbols.select("ticker").withColumns({"start": F.lit(start), "end": F.lit(end)})
+
+
+def requested_bars(feed: DataFrame, requests: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """Clean bars for many (ticker, [start, end)) requests in one scan and one reduction.
+
+    ``lo`` and ``hi`` bound every request, so the scan reads only that date span.
+    Requests are few (symbol lists), counted and broadcast; a symbol may carry
+    several ranges, and a bar matching two of them is reduced once. Jobs that
+    need bars of several symbol sets derive them from this one DataFrame, so
+    the feed is read and shuffled once.
+    """
+    landed = landed_bars(in_date_range(feed, lo, hi))
+    wanted = broadcast_if_small(requests.select("ticker", "start", "end"))
+    matched = landed.join(wanted, "ticker").where((F.col("date") >= F.col("start")) & (F.col("date") < F.col("end")))
+    return latest_bars(matched.drop("start", "end"))
+
+
+def trailing_start(as_of: dt.date, months: int) -> dt.date:
+    """``as_of`` moved back by whole months, clamped to the month's last day."""
+    month = as_of.month - 1 - months
+    year, month = as_of.year + month // 12, month % 12 + 1
+    for day in (as_of.day, 30, 29, 28):
+        try:
+            return dt.date(year, month, day)
+        except ValueError:
+            continue
+    raise ValueError(as_of)
+
+
 def trailing_bars(feed: DataFrame, symbols: DataFrame, as_of: dt.date, months: int) -> DataFrame:
     """Clean bars of ``symbols`` with ``as_of - months <= date <= as_of``."""
     start = F.add_months(F.lit(as_of), -months)

@@ -109,6 +109,14 @@ def lookup_symbols(lookup: DataFrame) -> DataFrame:
     return lookup.where(F.col("symbol").isNotNull()).select(F.col("symbol").alias("ticker")).distinct()
 
 
+def used_bars(clean: DataFrame, used: DataFrame, as_of=DEFAULT_AS_OF, months: int = TRAILING_MONTHS) -> DataFrame:
+    """Clean bars of the symbols in ``used`` with ``as_of - months <= date <= as_of``."""
+    in_window = clean.where(
+        (F.col("date") >= F.add_months(F.lit(as_of), -months)) & (F.col("date") <= F.lit(as_of))
+    )
+    return in_window.join(used.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
+
+
 def benchmark_bars(
     feed: DataFrame, used: DataFrame, lookup: DataFrame, as_of=DEFAULT_AS_OF, months: int = TRAILING_MONTHS
 ) -> DataFrame:
@@ -120,8 +128,12 @@ def benchmark_bars(
     only and Spark sizes it at run time.
     """
     candidates = broadcast_if_small(lookup_symbols(lookup))
-    bars = trailing_bars(feed, candidates, as_of, months)
-    return bars.join(used.select(F.col("symbol").alias("ticker")).distinct(), "ticker", "left_semi")
+    return used_bars(trailing_bars(feed, candidates, as_of, months), used, as_of, months)
+
+
+def benchmark_prices_from(bars: DataFrame, assets: DataFrame, kind: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Close and volume of one kind's benchmarks, from clean bars covering the window."""
+    return used_bars(bars, distinct_benchmarks(assets, [kind]), as_of).select("ticker", "date", "close", "volume")
 
 
 def benchmark_prices(feed: DataFrame, assets: DataFrame, lookup: DataFrame, kind: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -130,39 +142,49 @@ def benchmark_prices(feed: DataFrame, assets: DataFrame, lookup: DataFrame, kind
     return benchmark_bars(feed, used, lookup, as_of).select("ticker", "date", "close", "volume")
 
 
-def etf_features(
-    feed: DataFrame, assets: DataFrame, lookup: DataFrame, kinds=BENCHMARK_KINDS, as_of=DEFAULT_AS_OF
-) -> DataFrame:
-    """The twelve indicators per (kind, benchmark, date) on three trailing years.
+def etf_features_from(bars: DataFrame, assets: DataFrame, kinds=BENCHMARK_KINDS, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The twelve indicators per (kind, benchmark, date), from clean bars covering the window.
 
     Indicators are computed once per symbol and then fanned out to every kind
     that uses it, so a symbol serving two kinds is not computed twice.
     """
     used = distinct_benchmarks(assets, kinds)
-    per_symbol = price_features(benchmark_bars(feed, used, lookup, as_of))
+    per_symbol = price_features(used_bars(bars, used, as_of))
     kinds_of = used.withColumnRenamed("symbol", "ticker")
     return per_symbol.join(kinds_of, "ticker").select("kind", "ticker", "date", *INDICATORS)
 
 
-def asset_benchmark_panel(features: DataFrame, assets: DataFrame, benchmark_features: DataFrame) -> DataFrame:
+def etf_features(
+    feed: DataFrame, assets: DataFrame, lookup: DataFrame, kinds=BENCHMARK_KINDS, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """The twelve indicators per (kind, benchmark, date) on three trailing years."""
+    candidates = broadcast_if_small(lookup_symbols(lookup))
+    return etf_features_from(trailing_bars(feed, candidates, as_of, TRAILING_MONTHS), assets, kinds, as_of)
+
+
+def benchmark_returns(feed: DataFrame, assets: DataFrame, lookup: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Daily return of every benchmark in use, any kind, per (symbol, date).
+
+    A benchmark's indicators do not depend on the kind that uses it, so the
+    returns are computed once per symbol.
+    """
+    used = distinct_benchmarks(assets)
+    return price_features(benchmark_bars(feed, used, lookup, as_of)).select("ticker", "date", "return")
+
+
+def asset_benchmark_panel(features: DataFrame, assets: DataFrame, returns: DataFrame) -> DataFrame:
     """Each stock's daily return beside the same-day returns of its three benchmarks."""
     links = assets.select("ticker", *[BENCHMARK_COLUMN[k] for k in BENCHMARK_KINDS])
     out = features.select("ticker", "date", "return").join(links, "ticker", "left")
     # Benchmark rows are bounded by the lookup's symbols (counted when read) times
-    # the days of the trailing window, so this side is broadcast by that bound.
-    returns = F.broadcast(benchmark_features.select("kind", "ticker", "date", "return"))
+    # the days of the trailing window, so this side is broadcast by that bound; the
+    # three joins read the same broadcast.
+    side = F.broadcast(returns)
     for kind in BENCHMARK_KINDS:
-        col = BENCHMARK_COLUMN[kind]
-        side = returns.where(F.col("kind") == kind).select(
-            F.col("ticker").alias(f"_{kind}_symbol"),
-            F.col("date").alias(f"_{kind}_date"),
-            F.col("return").alias(f"{kind}_return"),
-        )
+        b = side.alias(kind)
         out = out.join(
-            side,
-            (F.col(col) == F.col(f"_{kind}_symbol")) & (F.col("date") == F.col(f"_{kind}_date")),
-            "left",
-        ).drop(f"_{kind}_symbol", f"_{kind}_date")
+            b, (out[BENCHMARK_COLUMN[kind]] == F.col(f"{kind}.ticker")) & (out["date"] == F.col(f"{kind}.date")), "left"
+        ).select(*[out[c] for c in out.columns], F.col(f"{kind}.return").alias(f"{kind}_return"))
     return out.select(
         "ticker",
         "date",

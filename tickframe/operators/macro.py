@@ -93,6 +93,12 @@ def vix_series(feed: DataFrame, as_of=DEFAULT_AS_OF, months: int = VIX_MONTHS) -
     return latest_bars(index_rows).select("date", F.col("close").alias("vix"))
 
 
+def vix_from_bars(clean: DataFrame, as_of=DEFAULT_AS_OF, months: int = VIX_MONTHS) -> DataFrame:
+    """The index closes from clean bars that cover the trailing window."""
+    window = (F.col("date") >= F.add_months(F.lit(as_of), -months)) & (F.col("date") <= F.lit(as_of))
+    return clean.where((F.col("ticker") == VOLATILITY_INDEX) & window).select("date", F.col("close").alias("vix"))
+
+
 def macro_outer_join(inflation: DataFrame, rate: DataFrame, vix: DataFrame) -> DataFrame:
     """All dates of the three inputs side by side, nothing filled or dropped."""
     return (

@@ -1,8 +1,10 @@
 """The daily refresh: build and store every table for the watchlist in one run.
 
-One scan of the bar feed feeds the prices, features and labels; one parse of
-the profile responses feeds fundamentals and assets; benchmark tables and the
-macro table follow from the stored assets and the landed series. Every table
+One pass over the bar feed yields the clean bars of the watchlist, of every
+symbol the lookup files name and of the volatility index; it is written once
+and feeds prices, features, labels, benchmark tables and the macro table. One
+parse of the profile responses feeds fundamentals and assets. Two further
+scans read the feed for the quality reports (invalid bars, delivered symbols). Every table
 is appended with its key checked (keys already stored are skipped, so a rerun
 adds nothing), and the tables that have a CSV mirror get the accepted rows.
 
@@ -35,6 +37,7 @@ from tickframe.schemas import (
     PRICES,
     TARGETS,
 )
+from tickframe.functions.joins import broadcast_if_small
 from tickframe.session import fresh_dir
 from tickframe.sources.landing import Landing
 from tickframe.sources.tables import TableStore
@@ -71,23 +74,41 @@ def refresh(
         schema, key, mirror = TABLES[name]
         store.append(name, df.select(*schema.fieldNames()), key, "skip", mirror_csv=mirror)
 
-    bars = store.write_snapshot("_run_bars", B.watchlist_bars(land.bar_feed, land.watchlist, start, end))
+    # One pass over the feed: watchlist bars, candidate benchmark bars and the
+    # volatility index, each over a superset of its window, written once.
+    spark = store.spark
+    symbols = B.requested_symbols(land.watchlist)
+    lookup = BM.benchmark_lookup(land.benchmark_dim)
+    index = spark.createDataFrame([(M.VOLATILITY_INDEX,)], "ticker string")
+    slack = dt.timedelta(days=3)
+    bench_start = B.trailing_start(as_of, BM.TRAILING_MONTHS) - slack
+    index_start = B.trailing_start(as_of, M.VIX_MONTHS) - slack
+    after = as_of + dt.timedelta(days=1)
+    requests = (
+        B.range_request(symbols, start, end)
+        .unionByName(B.range_request(BM.lookup_symbols(lookup), bench_start, after))
+        .unionByName(B.range_request(index, index_start, after))
+    )
+    lo, hi = min(start, bench_start, index_start), max(end, after)
+    staged = store.write_snapshot("_run_bars", B.requested_bars(land.bar_feed, requests, lo, hi))
+
+    bars = B.in_date_range(staged.join(broadcast_if_small(symbols), "ticker", "left_semi"), start, end)
     put("prices", bars)
     put("features", I.price_features(bars))
     put("targets", I.forward_targets(bars))
 
     parsed = store.write_snapshot("_run_profiles", P.parse_profiles(land.profile_responses))
     put("fundamentals", P.fundamentals_snapshot(parsed))
-    lookup = BM.benchmark_lookup(land.benchmark_dim)
     put("assets", BM.attach_benchmarks(P.latest_profiles(parsed), lookup))
     assets = store.read("assets", ASSETS)
 
     for kind in BENCHMARK_KINDS:
-        put(f"{kind}_prices", BM.benchmark_prices(land.bar_feed, assets, lookup, kind, as_of))
-        put(f"etf_features_{kind}", BM.etf_features(land.bar_feed, assets, lookup, [kind], as_of).drop("kind"))
+        put(f"{kind}_prices", BM.benchmark_prices_from(staged, assets, kind, as_of))
+        put(f"etf_features_{kind}", BM.etf_features_from(staged, assets, [kind], as_of).drop("kind"))
 
     parsed_macro = M.parse_macro_series(land.macro_observations)
-    put("macro", M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), M.vix_series(land.bar_feed, as_of)))
+    vix = M.vix_from_bars(staged, as_of)
+    put("macro", M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), vix))
 
     store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations))
     store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed))
