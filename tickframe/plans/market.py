@@ -23,6 +23,7 @@ from tickframe.operators import quality as Q
 from tickframe.operators import stats as ST
 from tickframe.functions.joins import broadcast_if_small
 from tickframe.schemas import BENCHMARK_KINDS, INDICATORS
+from tickframe.session import materialize
 from tickframe.sources.landing import Landing
 
 # ---------------------------------------------------------------- bars and indicators
@@ -159,8 +160,20 @@ def etf_features(
 def asset_benchmark_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's daily return beside its benchmarks' same-day returns."""
     land = Landing(spark, root)
-    returns = BM.benchmark_returns(land.bar_feed, asset_profiles(spark, root), benchmark_lookup(spark, root))
-    return BM.asset_benchmark_panel(price_features(spark, root), asset_profiles(spark, root), returns)
+    assets, lookup = asset_profiles(spark, root), benchmark_lookup(spark, root)
+    symbols = B.requested_symbols(land.watchlist)
+    as_of = BM.DEFAULT_AS_OF
+    bench_start = B.trailing_start(as_of, BM.TRAILING_MONTHS) - dt.timedelta(days=3)
+    after = as_of + dt.timedelta(days=1)
+    requests = B.range_request(symbols, B.DEFAULT_START, B.DEFAULT_END).unionByName(
+        B.range_request(BM.lookup_symbols(lookup), bench_start, after)
+    )
+    # Stock and benchmark bars come from one feed pass, checkpointed once.
+    bars = materialize(B.requested_bars(land.bar_feed, requests, min(B.DEFAULT_START, bench_start), after))
+    stock = B.in_date_range(bars.join(broadcast_if_small(symbols), "ticker", "left_semi"), B.DEFAULT_START, B.DEFAULT_END)
+    used = BM.distinct_benchmarks(assets)
+    returns = I.price_features(BM.used_bars(bars, used, as_of)).select("ticker", "date", "return")
+    return BM.asset_benchmark_panel(I.price_features(stock), assets, returns)
 
 
 # ---------------------------------------------------------------- macro
@@ -251,8 +264,8 @@ def stock_and_index_bars(
 ) -> tuple[DataFrame, DataFrame]:
     """Watchlist bars in ``[start, end)`` and the volatility-index closes, from one feed pass.
 
-    Both come from the same requested-bars DataFrame, so Spark reads and
-    shuffles the feed once and reuses that exchange for the second branch.
+    Both are cut from one requested-bars result, checkpointed once, so the
+    feed is read and shuffled once.
     """
     land = Landing(spark, root)
     symbols = B.requested_symbols(land.watchlist)
@@ -261,7 +274,7 @@ def stock_and_index_bars(
     index_start = B.trailing_start(as_of, M.VIX_MONTHS) - dt.timedelta(days=3)
     index_end = as_of + dt.timedelta(days=1)
     requests = B.range_request(symbols, start, end).unionByName(B.range_request(index, index_start, index_end))
-    bars = B.requested_bars(land.bar_feed, requests, min(start, index_start), max(end, index_end))
+    bars = materialize(B.requested_bars(land.bar_feed, requests, min(start, index_start), max(end, index_end)))
     stock = B.in_date_range(bars.join(broadcast_if_small(symbols), "ticker", "left_semi"), start, end)
     return stock, M.vix_from_bars(bars, as_of)
 

@@ -110,6 +110,7 @@ def refresh(
     vix = M.vix_from_bars(staged, as_of)
     put("macro", M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), vix))
 
+    store.write_snapshot("profile_rejects", P.rejected_profile_responses(land.profile_responses))
     store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations))
     store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed))
     store.write_snapshot(
