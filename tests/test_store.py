@@ -84,3 +84,18 @@ def test_resumed_refresh_equals_one_full_append(spark, sf01, stop_after):
     assert not finished
     resumed = S.resume_refresh(store, land)
     assert_same_rows(resumed, duck(sf01).execute(S.APPEND_PRICES_SKIP_SQL).fetchall())
+
+
+def test_create_tables_keeps_existing_rows_and_sql_reads_them(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    d1 = dt.date(2024, 1, 2)
+    store.write_snapshot("prices", _rows(spark, [("A", d1, 1.0, 1.0, 1.0, 1.0, 1.0)]))
+    created = store.create_tables({"prices": PRICES, "features": PRICES})
+    assert created == ["features"]
+    assert store.read("prices", PRICES).count() == 1
+    assert store.read("features", PRICES).count() == 0
+    out = store.sql(
+        "SELECT p.ticker, count(f.date) AS n FROM prices p LEFT JOIN features f USING (ticker, date) GROUP BY p.ticker",
+        {"prices": PRICES, "features": PRICES},
+    ).collect()
+    assert [(r.ticker, r.n) for r in out] == [("A", 0)]

@@ -70,6 +70,8 @@ def refresh(
 ) -> None:
     """Builds every table from the landing folder and appends it to ``store``."""
 
+    store.create_tables({name: schema for name, (schema, _, _) in TABLES.items()})
+
     def put(name: str, df: DataFrame) -> None:
         schema, key, mirror = TABLES[name]
         store.append(name, df.select(*schema.fieldNames()), key, "skip", mirror_csv=mirror)

@@ -136,6 +136,24 @@ class TableStore:
         self.write_snapshot(table, merged)
         return self.read(table, batch.schema)
 
+    def create_tables(self, tables: dict[str, T.StructType]) -> list[str]:
+        """Creates each named table as an empty typed snapshot if it has no commit yet.
+
+        Existing tables keep their rows. Returns the names of the tables created.
+        """
+        created = []
+        for name, schema in tables.items():
+            if not self.exists(name):
+                self.write_snapshot(name, self.spark.createDataFrame([], schema))
+                created.append(name)
+        return created
+
+    def sql(self, query: str, tables: dict[str, T.StructType]) -> DataFrame:
+        """Runs Spark SQL over the stored tables, each visible as a view under its name."""
+        for name, schema in tables.items():
+            self.read(name, schema).createOrReplaceTempView(name)
+        return self.spark.sql(query)
+
     def read_csv_mirror(self, table: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).option("header", False).csv(self.csv_dir(table))
