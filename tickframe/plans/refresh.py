@@ -16,6 +16,7 @@ lineage: a lost executor recomputes from the written table, not from the feed.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,8 @@ from tickframe.sources.landing import Landing
 from tickframe.sources.tables import TableStore
 
 KEY = ["ticker", "date"]
+# Independent table writes submitted at once.
+WRITE_CONCURRENCY = 4
 
 # Stored tables: name -> (schema, key, mirrored to CSV).
 TABLES = {
@@ -92,32 +95,56 @@ def refresh(
         .unionByName(B.range_request(index, index_start, after))
     )
     lo, hi = min(start, bench_start, index_start), max(end, after)
-    staged = store.write_snapshot("_run_bars", B.requested_bars(land.bar_feed, requests, lo, hi))
+    staged, parsed = _together(
+        lambda: store.write_snapshot("_run_bars", B.requested_bars(land.bar_feed, requests, lo, hi)),
+        lambda: store.write_snapshot("_run_profiles", P.parse_profiles(land.profile_responses)),
+    )
 
-    bars = B.in_date_range(staged.join(broadcast_if_small(symbols), "ticker", "left_semi"), start, end)
-    put("prices", bars)
-    put("features", I.price_features(bars))
-    put("targets", I.forward_targets(bars))
+    def run_bars() -> DataFrame:
+        return B.in_date_range(staged.join(broadcast_if_small(symbols), "ticker", "left_semi"), start, end)
+
+    def macro() -> DataFrame:
+        parsed_macro = M.parse_macro_series(land.macro_observations)
+        vix = M.vix_from_bars(staged, as_of)
+        return M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), vix)
+
+    _together(
+        lambda: put("prices", run_bars()),
+        lambda: put("features", I.price_features(run_bars())),
+        lambda: put("targets", I.forward_targets(run_bars())),
+        lambda: put("fundamentals", P.fundamentals_snapshot(parsed)),
+        lambda: put("assets", BM.attach_benchmarks(P.latest_profiles(parsed), lookup)),
+        lambda: put("macro", macro()),
+        lambda: store.write_snapshot("profile_rejects", P.rejected_profile_responses(land.profile_responses)),
+        lambda: store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations)),
+        lambda: store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed)),
+        lambda: store.write_snapshot(
+            "ingest_rejects", Q.ingest_rejects(land.watchlist, land.bar_feed, land.profile_responses, parsed)
+        ),
+    )
 
-    parsed = store.write_snapshot("_run_profiles", P.parse_profiles(land.profile_responses))
-    put("fundamentals", P.fundamentals_snapshot(parsed))
-    put("assets", BM.attach_benchmarks(P.latest_profiles(parsed), lookup))
     assets = store.read("assets", ASSETS)
+    _together(
+        *[
+            (lambda k=kind: put(f"{k}_prices", BM.benchmark_prices_from(staged, assets, k, as_of)))
+            for kind in BENCHMARK_KINDS
+        ],
+        *[
+            (lambda k=kind: put(f"etf_features_{k}", BM.etf_features_from(staged, assets, [k], as_of).drop("kind")))
+            for kind in BENCHMARK_KINDS
+        ],
+    )
 
-    for kind in BENCHMARK_KINDS:
-        put(f"{kind}_prices", BM.benchmark_prices_from(staged, assets, kind, as_of))
-        put(f"etf_features_{kind}", BM.etf_features_from(staged, assets, [kind], as_of).drop("kind"))
 
-    parsed_macro = M.parse_macro_series(land.macro_observations)
-    vix = M.vix_from_bars(staged, as_of)
-    put("macro", M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), vix))
+def _together(*writes):
+    """Runs independent writes as concurrent Spark jobs; returns their results, raises the first failure.
 
-    store.write_snapshot("profile_rejects", P.rejected_profile_responses(land.profile_responses))
-    store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations))
-    store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed))
-    store.write_snapshot(
-        "ingest_rejects", Q.ingest_rejects(land.watchlist, land.bar_feed, land.profile_responses, parsed)
-    )
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler overlap their small stages instead of running them one by one.
+    """
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        futures = [pool.submit(w) for w in writes]
+        return [f.result() for f in futures]
 
 
 def stored_shapes(store: TableStore) -> DataFrame:
