@@ -99,3 +99,13 @@ def test_create_tables_keeps_existing_rows_and_sql_reads_them(spark, tmp_path):
         {"prices": PRICES, "features": PRICES},
     ).collect()
     assert [(r.ticker, r.n) for r in out] == [("A", 0)]
+
+
+def test_log_appends_to_a_new_table_are_read_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    d1 = dt.date(2024, 1, 2)
+    store.append_log("log", _rows(spark, [("A", d1, 1.0, 1.0, 1.0, 1.0, 1.0)]))
+    store.append_log("log", _rows(spark, [("A", d1, 2.0, 2.0, 2.0, 2.0, 2.0)]))
+    assert store.read("log", PRICES).count() == 2
+    # Another store object on the same folder sees the same commits.
+    assert TableStore(spark, str(tmp_path / "store")).read("log", PRICES).count() == 2

@@ -18,6 +18,7 @@ collecting rows to the driver.
 
 from __future__ import annotations
 
+import threading
 import time
 import uuid
 from functools import reduce
@@ -33,9 +34,15 @@ class KeyConflictError(ValueError):
 
 
 class TableStore:
+    """A store with one writer at a time; readers in other sessions see committed writes only."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Commit names per table, read from the records once and then kept current
+        # by this writer's own commits.
+        self._known: dict[str, list[str]] = {}
+        self._lock = threading.Lock()
 
     # ------------------------------------------------------------ layout
 
@@ -45,15 +52,23 @@ class TableStore:
     def csv_dir(self, table: str) -> str:
         return f"{self.root}/_csv/{table}"
 
+    def _commit_names(self, table: str) -> list[str]:
+        with self._lock:
+            if table not in self._known:
+                try:
+                    records = self.spark.read.schema("commit string").json(f"{self.table_dir(table)}/commits/*")
+                    self._known[table] = sorted({row.commit for row in records.collect()})
+                except AnalysisException:
+                    self._known[table] = []
+            return list(self._known[table])
+
     def _commits(self, table: str) -> list[str]:
         """Committed data folders of a table from the latest snapshot on, oldest first.
 
         Only the commit records (one short row per write) reach the driver.
         """
-        try:
-            records = self.spark.read.schema("commit string").json(f"{self.table_dir(table)}/commits/*")
-            names = sorted({row.commit for row in records.collect()})
-        except AnalysisException:
+        names = self._commit_names(table)
+        if not names:
             return []
         start = max((i for i, n in enumerate(names) if "-snapshot-" in n), default=0)
         return [f"{self.table_dir(table)}/data/{n}" for n in names[start:]]
@@ -71,11 +86,14 @@ class TableStore:
     # ------------------------------------------------------------ writes
 
     def _write(self, table: str, kind: str, df: DataFrame) -> str:
+        self._commit_names(table)
         name = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.table_dir(table)}/data/{name}"
         df.write.mode("errorifexists").parquet(folder)
         record = self.spark.createDataFrame([(name,)], "commit string").coalesce(1)
         record.write.mode("errorifexists").json(f"{self.table_dir(table)}/commits/{name}")
+        with self._lock:
+            self._known[table] = sorted(set(self._known[table]) | {name})
         return folder
 
     def write_snapshot(self, table: str, df: DataFrame) -> DataFrame:
