@@ -82,7 +82,9 @@ def late_bars(feed: DataFrame) -> DataFrame:
         .groupBy("ticker", "date")
         .agg(F.min("fetched_at").alias("first_arrival"))
     )
-    later = Window.partitionBy("ticker").orderBy("date").rowsBetween(1, Window.unboundedFollowing)
+    # Earliest arrival among later dates, as a running minimum in descending date
+    # order: an incremental frame, linear in the dates of a symbol.
+    later = Window.partitionBy("ticker").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
     flagged = first.withColumn("_later_first", F.min("first_arrival").over(later))
     return flagged.where(F.col("_later_first") < F.col("first_arrival")).select(
         "ticker",

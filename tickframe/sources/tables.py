@@ -115,8 +115,8 @@ class TableStore:
         """Appends ``batch`` under key ``key``; returns the accepted rows as written."""
         if on_conflict not in ("skip", "error"):
             raise ValueError("on_conflict must be 'skip' or 'error'")
-        stored = self.read(table, batch.schema)
-        stored_keys = stored.select(*key)
+        stored_keys, _ = self._overlap(self.read(table, batch.schema), batch, key)
+        stored_keys = stored_keys.select(*key)
         if on_conflict == "error":
             any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
             null_key = batch.where(any_null).limit(1).count() > 0
@@ -137,6 +137,22 @@ class TableStore:
             self._mirror_csv(table, written)
         return written
 
+    @staticmethod
+    def _overlap(stored: DataFrame, batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Splits stored rows into those inside the batch's date span and the rest.
+
+        Only rows inside the span can share a key with the batch, so key checks
+        shuffle those alone; the date filter also lets Parquet skip row groups
+        by their statistics. Keys without a date compare against every row.
+        """
+        if "date" not in key:
+            return stored, stored.limit(0)
+        span = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+        if span.lo is None:
+            return stored.limit(0), stored
+        inside = F.col("date").between(F.lit(span.lo), F.lit(span.hi))
+        return stored.where(inside), stored.where(~inside | F.col("date").isNull())
+
     def append_log(self, table: str, rows: DataFrame) -> None:
         """Appends rows without a key check, for change logs that readers reduce by key."""
         self._write(table, "append", rows)
@@ -148,9 +164,9 @@ class TableStore:
         the previous version in place and merging the same batch twice gives the
         same table.
         """
-        stored = self.read(table, batch.schema)
-        kept = stored.join(batch.select(*key), key, "left_anti")
-        merged = kept.unionByName(batch)
+        overlapping, untouched = self._overlap(self.read(table, batch.schema), batch, key)
+        kept = overlapping.join(batch.select(*key), key, "left_anti")
+        merged = untouched.unionByName(kept).unionByName(batch)
         self.write_snapshot(table, merged)
         return self.read(table, batch.schema)
 
