@@ -102,7 +102,7 @@ def scan_requested_bars(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     the reduction; the per-request range is an equi-join on ticker plus a
     range condition.
     """
-    requests = watchlist.select("request_id", "ticker", "start_date", "end_date")
+    requests = broadcast_if_small(watchlist.select("request_id", "ticker", "start_date", "end_date"))
     bars = symbol_bars(feed, broadcast_if_small(requested_symbols(watchlist)))
     joined = bars.join(requests, "ticker").where(
         (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))

@@ -44,7 +44,7 @@ def _model_inputs(model_rows: DataFrame) -> DataFrame:
     ).where(F.col("log_close").isNotNull())
 
 
-def _pipeline(inputs: list[str]) -> Pipeline:
+def _classifier(inputs: list[str]) -> Pipeline:
     assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="skip")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
@@ -68,7 +68,7 @@ def direction_model(model_rows: DataFrame, split_date: dt.date = DEFAULT_SPLIT)
     inputs = ["log_close", "log_volume", "log_market_cap", "pe_ratio", "pe_missing"]
     train = rows.where(F.col("date") < F.lit(split_date))
     test = rows.where(F.col("date") >= F.lit(split_date))
-    fitted = _pipeline(inputs).fit(train)
+    fitted = _classifier(inputs).fit(train)
     return _scored(fitted.transform(test), [])
 
 
@@ -97,7 +97,7 @@ def walk_forward(training_rows: DataFrame, period_list: list[tuple[dt.date, dt.d
         train = rows.where(F.col("date") < F.date_sub(F.lit(start), EMBARGO_DAYS))
         if train.limit(min_train_rows).count() < min_train_rows:
             continue
-        fitted = _pipeline(list(INDICATORS)).fit(train)
+        fitted = _classifier(list(INDICATORS)).fit(train)
         test = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
         scored.append(
             _scored(fitted.transform(test), [F.lit(start).alias("period_start")])

@@ -179,7 +179,5 @@ def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
     bars = store.read("prices", PRICES)
     model = DS.model_dataset(bars, store.read("fundamentals", FUNDAMENTALS))
     write_dataset_csv(model, f"{store.root}/exports/model_dataset")
-    exported = spark.read.schema(", ".join(f"{f.name} {f.dataType.simpleString()}" for f in model.schema.fields)).option(
-        "header", True
-    ).csv(f"{store.root}/exports/model_dataset")
+    exported = spark.read.schema(model.schema).option("header", True).csv(f"{store.root}/exports/model_dataset")
     return stored_shapes(store).unionByName(ST.table_shapes({"model_dataset": exported}))

@@ -132,8 +132,3 @@ BENCHMARK_LABEL = {"sector": "market_sector", "industry": "industry", "market":
 def versioned(schema: T.StructType) -> T.StructType:
     """The schema with a trailing ``version`` column, as kept by change logs."""
     return T.StructType(list(schema.fields) + [T.StructField("version", _L, True)])
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for readers that take one."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
