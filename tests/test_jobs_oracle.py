@@ -39,6 +39,7 @@ CASES = {
     "training_dataset": (J.training_dataset, J.TRAINING_DATASET_SQL),
     "model_dataset": (J.model_dataset, J.MODEL_DATASET_SQL),
     "dataset_preview": (J.dataset_preview, J.DATASET_PREVIEW_SQL),
+    "table_shapes": (J.table_shapes, J.TABLE_SHAPES_SQL),
 }
 
 

@@ -415,3 +415,17 @@ FROM b JOIN fu ON b.ticker = fu.ticker JOIN t ON b.ticker = t.ticker AND b.date
 """
 
 DATASET_PREVIEW_SQL = f"SELECT * FROM ({TRAINING_DATASET_SQL}) ORDER BY ticker, date LIMIT 5"
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, CAST({cols} AS INTEGER) AS column_count FROM ({sql})"
+    for name, sql, cols in [
+        ("clean_prices", B.CLEAN_PRICES_SQL, 7),
+        ("price_features", PRICE_FEATURES_SQL, 14),
+        ("forward_targets", FORWARD_TARGETS_SQL, 6),
+        ("fundamentals_snapshot", P.FUNDAMENTALS_SNAPSHOT_SQL, 4),
+        ("asset_profiles", ASSET_PROFILES_SQL, 28),
+        ("macro_dataset", MACRO_DATASET_SQL, 4),
+        ("training_dataset", TRAINING_DATASET_SQL, 23),
+        ("model_dataset", MODEL_DATASET_SQL, 7),
+    ]
+)
