@@ -33,8 +33,8 @@ def _split_feed(folder: str, out: str, parts: int, shuffle: bool) -> list[str]:
     return paths
 
 
-@pytest.mark.parametrize("shuffle", [False, True])
-def test_stream_survives_restart_and_matches_batch(spark, odd, tmp_path, shuffle):
+@pytest.mark.parametrize("shuffle,compact_every", [(False, 20), (True, 20), (True, 2)])
+def test_stream_survives_restart_and_matches_batch(spark, odd, tmp_path, shuffle, compact_every):
     staging = str(tmp_path / "staging")
     feed_dir = str(tmp_path / "feed")
     paths = _split_feed(odd, staging, 5, shuffle)
@@ -44,11 +44,11 @@ def test_stream_survives_restart_and_matches_batch(spark, odd, tmp_path, shuffle
     # First run sees three files, one per batch; then the job stops.
     for p in paths[:3]:
         os.rename(p, f"{feed_dir}/{os.path.basename(p)}")
-    SJ.run_prices_stream(spark, feed_dir, folder, watchlist, files_per_batch=1)
+    SJ.run_prices_stream(spark, feed_dir, folder, watchlist, files_per_batch=1, compact_every=compact_every)
     # More deliveries land; the restarted job resumes where it stopped.
     for p in paths[3:]:
         os.rename(p, f"{feed_dir}/{os.path.basename(p)}")
-    state = SJ.run_prices_stream(spark, feed_dir, folder, watchlist, files_per_batch=1)
+    state = SJ.run_prices_stream(spark, feed_dir, folder, watchlist, files_per_batch=1, compact_every=compact_every)
     con = duck(odd)
     assert_same_rows(SB.current_prices(state.store), con.execute(CLEAN_BARS_SQL).fetchall())
     feats = state.derived_rows("features", versioned(FEATURES))

@@ -8,24 +8,26 @@ is no watermark. Each micro-batch is handled in ``foreachBatch``:
   to a price change log. The current prices are the change log reduced again
   by latest delivery; that reduction is idempotent and order-free, so a batch
   replayed after a restart changes nothing;
-* the symbols the batch touched have their indicators (or labels) recomputed
-  from the current prices and written as a new version; a symbol's current
-  rows are those of its newest version, so a row that stops being complete
-  disappears;
+* each symbol the batch touched has its indicators (or labels) recomputed
+  from its earliest changed date on, reading only the earlier rows a window
+  can reach, and written as a new version with a coverage marker; a row is
+  current when its version is the newest marker covering its date, so a row
+  that stops being complete disappears and the work per batch follows the
+  change, not the symbol's history;
 * the latest bar per symbol is a streaming aggregation whose state holds one
   row per symbol (Spark's fault-tolerant state store), emitted in update mode.
 
 Progress lives in the query's checkpoint folder: a restarted query resumes at
-the first unfinished batch. Every ``compact_every`` batches the change log is
-rewritten as a snapshot of the current prices so reads stay proportional to
-the table, not to the history of deliveries.
+the first unfinished batch. Every ``compact_every`` batches each log is
+rewritten as a snapshot of its current rows so reads stay proportional to the
+table, not to the history of deliveries.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import nan_to_null, trim_space
@@ -74,7 +76,17 @@ def current_prices(store: TableStore) -> DataFrame:
 
 
 class BarStreamState:
-    """The tables a bar stream maintains inside one store folder."""
+    """The tables a bar stream maintains inside one store folder.
+
+    A derived table (indicators, labels) is kept as versioned rows plus
+    coverage markers ``(ticker, from_date, version)``: a recomputation of a
+    symbol from ``from_date`` on writes its rows and one marker, and a row is
+    current when its version is the newest marker covering its date. A batch
+    therefore recomputes each symbol only from its earliest changed date,
+    with ``history`` earlier rows for the windows to reach back (49 for the
+    indicators; for labels the 20 earlier rows whose look-ahead may reach a
+    changed bar are recomputed too).
+    """
 
     def __init__(self, store: TableStore, watchlist: DataFrame | None = None,
                  start=DEFAULT_START, end=DEFAULT_END, compact_every: int = 20):
@@ -83,36 +95,97 @@ class BarStreamState:
         self.start, self.end = start, end
         self.compact_every = compact_every
         self.derived: dict = {}
-
-    def derive(self, table: str, compute) -> "BarStreamState":
-        """Keeps ``compute(watchlist bars)`` current per touched symbol as table ``table``."""
-        self.derived[table] = compute
+        self._schemas: dict = {}
+
+    def derive(
+        self, table: str, compute, history: int, schema=None, relabel_history: bool = False
+    ) -> "BarStreamState":
+        """Keeps ``compute(bars)`` current as table ``table``.
+
+        ``history`` is how many rows before a change the computation reads;
+        with ``relabel_history`` those rows' own results are rewritten as well
+        (look-ahead values such as forward returns).
+        """
+        self.derived[table] = (compute, history, relabel_history)
+        if schema is not None:
+            self._schemas[table] = schema
         return self
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         latest = _batch_latest(batch)
         self.store.append_log("price_log", latest)
         if self.derived:
-            touched = latest.select("ticker").distinct()
+            changed = latest.groupBy("ticker").agg(F.min("date").alias("changed_from"))
             if self.watchlist is not None:
-                touched = touched.join(requested_symbols(self.watchlist), "ticker", "left_semi")
-            touched = self.store.write_snapshot("_touched", touched)
-            bars = in_date_range(current_prices(self.store), self.start, self.end).join(touched, "ticker", "left_semi")
+                changed = changed.join(requested_symbols(self.watchlist), "ticker", "left_semi")
+            changed = self.store.write_snapshot("_changed", changed)
+            prices = in_date_range(current_prices(self.store), self.start, self.end)
+            series = prices.join(changed, "ticker")
             version = time.time_ns()
-            for table, compute in self.derived.items():
-                rows = compute(bars).withColumn("version", F.lit(version))
-                # A touched symbol with no rows left still gets a version: an empty one.
-                marker = touched.select("ticker").withColumn("version", F.lit(version))
-                self.store.append_log(table, rows)
-                self.store.append_log(f"{table}_versions", marker)
+            for table, (compute, history, relabel) in self.derived.items():
+                rows, markers = _recompute(series, compute, history, relabel)
+                self.store.append_log(table, rows.withColumn("version", F.lit(version)))
+                self.store.append_log(f"{table}_markers", markers.withColumn("version", F.lit(version)))
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.store.write_snapshot("price_log", _current_log(self.store))
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrites each log as a snapshot of its current rows, one marker per symbol."""
+        self.store.write_snapshot("price_log", _current_log(self.store))
+        version = time.time_ns()
+        for table in self.derived:
+            schema = self._schemas.get(table)
+            if schema is None:
+                continue
+            current = self.store.write_snapshot(
+                f"_{table}_current", self.derived_rows(table, schema).withColumn("version", F.lit(version))
+            )
+            markers = current.groupBy("ticker").agg(
+                F.min("date").alias("from_date"), F.lit(version).alias("version")
+            )
+            self.store.write_snapshot(table, current)
+            self.store.write_snapshot(f"{table}_markers", markers)
 
     def derived_rows(self, table: str, schema) -> DataFrame:
-        rows = self.store.read(table, schema)
-        marks = self.store.read(f"{table}_versions", "ticker string, version bigint")
-        newest = marks.groupBy("ticker").agg(F.max("version").alias("version"))
-        return rows.join(newest, ["ticker", "version"]).drop("version")
+        """Current rows: those whose version is the newest marker covering their date."""
+        rows = self.store.read(table, schema).withColumn("_kind", F.lit(1))
+        marks = self.store.read(f"{table}_markers", MARKER_SCHEMA).select(
+            "ticker", F.col("from_date").alias("date"), F.col("version").alias("_cover"), F.lit(0).alias("_kind")
+        )
+        events = marks.unionByName(rows, allowMissingColumns=True)
+        w = Window.partitionBy("ticker").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+        covered = events.withColumn("_newest", F.max("_cover").over(w))
+        current = covered.where((F.col("_kind") == 1) & (F.col("version") == F.col("_newest")))
+        return current.drop("_kind", "_cover", "_newest", "version")
+
+
+MARKER_SCHEMA = "ticker string, from_date date, version bigint"
+
+
+def _recompute(series: DataFrame, compute, history: int, relabel: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``compute`` from each symbol's changed date, and their coverage markers.
+
+    ``series`` holds the current bars of changed symbols with ``changed_from``.
+    Only the ``history`` rows before the change and the rows after it are read.
+    """
+    after = series.where(F.col("date") >= F.col("changed_from"))
+    back = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    before = (
+        series.where(F.col("date") < F.col("changed_from"))
+        .withColumn("_k", F.row_number().over(back))
+        .where(F.col("_k") <= history)
+        .drop("_k")
+    )
+    window_rows = before.unionByName(after)
+    if relabel:
+        cover = window_rows.groupBy("ticker").agg(
+            F.least(F.min("date"), F.first("changed_from")).alias("from_date")
+        )
+    else:
+        cover = series.select("ticker", F.col("changed_from").alias("from_date")).distinct()
+    computed = compute(window_rows.drop("changed_from")).join(cover, "ticker")
+    rows = computed.where(F.col("date") >= F.col("from_date")).drop("from_date")
+    return rows, cover
 
 
 def run_bar_stream(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickframe.operators.incremental import FEATURE_HISTORY, LABEL_HISTORY
 from tickframe.operators.indicators import forward_targets, price_features
 from tickframe.schemas import FEATURES, TARGETS, versioned
 from tickframe.session import fresh_dir
@@ -24,17 +25,21 @@ def feed_stream_path(root: str) -> str:
     return landing_path(root, "bar_feed") + "*"
 
 
-def bar_stream_state(spark: SparkSession, folder: str, watchlist: DataFrame | None = None) -> SB.BarStreamState:
-    state = SB.BarStreamState(TableStore(spark, f"{folder}/tables"), watchlist)
+def bar_stream_state(
+    spark: SparkSession, folder: str, watchlist: DataFrame | None = None, compact_every: int = 20
+) -> SB.BarStreamState:
+    state = SB.BarStreamState(TableStore(spark, f"{folder}/tables"), watchlist, compact_every=compact_every)
     if watchlist is not None:
-        state.derive("features", price_features).derive("targets", forward_targets)
+        state.derive("features", price_features, FEATURE_HISTORY, versioned(FEATURES))
+        state.derive("targets", forward_targets, LABEL_HISTORY, versioned(TARGETS), relabel_history=True)
     return state
 
 
 def run_prices_stream(spark: SparkSession, feed_path: str, folder: str,
-                      watchlist: DataFrame | None = None, files_per_batch: int | None = None) -> SB.BarStreamState:
+                      watchlist: DataFrame | None = None, files_per_batch: int | None = None,
+                      compact_every: int = 20) -> SB.BarStreamState:
     """Runs (or resumes) the price stream kept in ``folder``; returns its state tables."""
-    state = bar_stream_state(spark, folder, watchlist)
+    state = bar_stream_state(spark, folder, watchlist, compact_every)
     SB.run_bar_stream(spark, feed_path, state, f"{folder}/checkpoint", files_per_batch)
     return state
 
