@@ -30,9 +30,8 @@ def _tail(stored: DataFrame, n: int) -> DataFrame:
     return stored.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= n).drop("_k")
 
 
-def new_bars(stored: DataFrame, feed: DataFrame) -> DataFrame:
-    """Clean bars of stored tickers dated after each ticker's last stored day."""
-    last = _last_stored(stored)
+def new_bars(last: DataFrame, feed: DataFrame) -> DataFrame:
+    """Clean bars of stored tickers dated after each ticker's last stored day ``last``."""
     landed = landed_bars(feed).join(last, "ticker").where(F.col("date") > F.col("last_stored"))
     return latest_bars(landed.drop("last_stored"))
 
@@ -40,10 +39,11 @@ def new_bars(stored: DataFrame, feed: DataFrame) -> DataFrame:
 def _series(stored: DataFrame, feed: DataFrame, history: int) -> DataFrame:
     """New bars preceded by the last ``history`` stored rows, with each ticker's last stored day."""
     stored = stored.select("ticker", "date", *OHLCV)
-    fresh = new_bars(stored, feed)
+    last = _last_stored(stored)
+    fresh = new_bars(last, feed)
     with_new = stored.join(fresh.select("ticker").distinct(), "ticker", "left_semi")
     series = _tail(with_new, history).unionByName(fresh)
-    return series.join(_last_stored(stored), "ticker")
+    return series.join(last, "ticker")
 
 
 def incremental_features(stored: DataFrame, feed: DataFrame) -> DataFrame:
