@@ -36,27 +36,30 @@ def new_bars(last: DataFrame, feed: DataFrame) -> DataFrame:
     return latest_bars(landed.drop("last_stored"))
 
 
-def _series(stored: DataFrame, feed: DataFrame, history: int) -> DataFrame:
-    """New bars preceded by the last ``history`` stored rows, with each ticker's last stored day."""
+def _series(stored: DataFrame, feed: DataFrame, history: int) -> tuple[DataFrame, DataFrame]:
+    """New bars preceded by the last ``history`` stored rows, and each ticker's last stored day.
+
+    The feed is read once, by the new-bars branch. Tickers without new bars
+    keep only their short stored tail, and nothing of them passes the final
+    date filter.
+    """
     stored = stored.select("ticker", "date", *OHLCV)
     last = _last_stored(stored)
-    fresh = new_bars(last, feed)
-    with_new = stored.join(fresh.select("ticker").distinct(), "ticker", "left_semi")
-    series = _tail(with_new, history).unionByName(fresh)
-    return series.join(last, "ticker")
+    series = _tail(stored, history).unionByName(new_bars(last, feed))
+    return series, last
 
 
 def incremental_features(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Feature rows of the bars that arrived after the store's last day."""
-    series = _series(stored, feed, FEATURE_HISTORY)
-    features = price_features(series.drop("last_stored"))
-    cutoff = series.select("ticker", "last_stored").distinct()
-    return features.join(cutoff, "ticker").where(F.col("date") > F.col("last_stored")).drop("last_stored")
+    series, last = _series(stored, feed, FEATURE_HISTORY)
+    features = price_features(series)
+    return features.join(last, "ticker").where(F.col("date") > F.col("last_stored")).drop("last_stored")
 
 
 def incremental_targets(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Label rows that new bars complete: those whose bar 20 ahead is new."""
-    series = _series(stored, feed, LABEL_HISTORY)
+    series, last = _series(stored, feed, LABEL_HISTORY)
+    series = series.join(last, "ticker")
     w = series_window("ticker")
     close = F.col("close")
     rows = series.select(
