@@ -298,17 +298,28 @@ def dataset_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
 
 
 def table_shapes(spark: SparkSession, root: str) -> DataFrame:
-    """Row and column counts of the main outputs."""
+    """Row and column counts of the main outputs.
+
+    The clean bars are checkpointed once and every bar-based output is cut
+    from them, so the report reads the feed a single time.
+    """
+    land = Landing(spark, root)
+    clean = materialize(B.clean_bars(land.bar_feed))
+    symbols = broadcast_if_small(B.requested_symbols(land.watchlist))
+    stock = B.in_date_range(clean.join(symbols, "ticker", "left_semi"), B.DEFAULT_START, B.DEFAULT_END)
+    fundamentals = fundamentals_snapshot(spark, root)
+    parsed = parse_macro_series(spark, root)
+    macro = M.macro_dataset(M.inflation_yoy(parsed), M.interest_rate(parsed), M.vix_from_bars(clean))
     return ST.table_shapes(
         {
-            "clean_prices": clean_prices(spark, root),
-            "price_features": price_features(spark, root),
-            "forward_targets": forward_targets(spark, root),
-            "fundamentals_snapshot": fundamentals_snapshot(spark, root),
+            "clean_prices": clean,
+            "price_features": I.price_features(stock),
+            "forward_targets": I.forward_targets(stock),
+            "fundamentals_snapshot": fundamentals,
             "asset_profiles": asset_profiles(spark, root),
-            "macro_dataset": macro_dataset(spark, root),
-            "training_dataset": training_dataset(spark, root),
-            "model_dataset": model_dataset(spark, root),
+            "macro_dataset": macro,
+            "training_dataset": DS.training_dataset(stock, fundamentals, macro),
+            "model_dataset": DS.model_dataset(stock, fundamentals),
         }
     )
 
