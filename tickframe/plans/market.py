@@ -152,15 +152,16 @@ def etf_features(
 ) -> DataFrame:
     """The twelve indicators on three trailing years of every benchmark in use."""
     kinds = BM.check_kinds(kinds)
-    return BM.etf_features(
-        Landing(spark, root).bar_feed, asset_profiles(spark, root), benchmark_lookup(spark, root), kinds, as_of
-    )
+    # The asset table is read twice (symbols in use, kinds per symbol); checkpoint it once.
+    assets = materialize(asset_profiles(spark, root))
+    return BM.etf_features(Landing(spark, root).bar_feed, assets, benchmark_lookup(spark, root), kinds, as_of)
 
 
 def asset_benchmark_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each stock's daily return beside its benchmarks' same-day returns."""
     land = Landing(spark, root)
-    assets, lookup = asset_profiles(spark, root), benchmark_lookup(spark, root)
+    # The asset table feeds both the links and the benchmarks in use; checkpoint it once.
+    assets, lookup = materialize(asset_profiles(spark, root)), benchmark_lookup(spark, root)
     symbols = B.requested_symbols(land.watchlist)
     as_of = BM.DEFAULT_AS_OF
     bench_start = B.trailing_start(as_of, BM.TRAILING_MONTHS) - dt.timedelta(days=3)
