@@ -24,5 +24,13 @@ def test_training_dataset_command_writes_csv_and_prints_shape(spark, tmp_path, c
     main(["training-dataset", root, out, "--rows", "2"])
     printed = capsys.readouterr().out
     assert "shape: (" in printed and ", 23)" in printed
-    back = spark.read.option("header", True).csv(out)
-    assert back.columns[:2] == ["ticker", "date"] and len(back.columns) == 23
+    from tickframe.operators.datasets import TRAINING_COLUMNS
+    from tickframe.plans.market import training_dataset
+    from tickframe.plans.refresh import read_dataset_csv
+
+    schema = training_dataset(spark, root).schema
+    main(["training-dataset", root, out, "--rows", "0"])
+    back = read_dataset_csv(spark, out, schema)
+    assert back.columns == TRAINING_COLUMNS
+    assert back.count() == training_dataset(spark, root).count()
+    assert len([p for p in os.listdir(out) if p.startswith("version-")]) == 2

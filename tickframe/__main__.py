@@ -5,7 +5,8 @@
     python -m tickframe refresh LANDING                store every table, print table shapes
     python -m tickframe rebuild LANDING                rebuild from an empty store, print table shapes
 
-Writes go under ``spark.checkpoint.dir`` (store jobs) or to OUT (datasets).
+Writes go under ``spark.checkpoint.dir`` (store jobs) or to a new version folder under OUT
+(datasets); nothing already under OUT is deleted.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from tickframe.plans import market, refresh
 
 
 def _dataset(spark: SparkSession, df, out: str, rows: int) -> None:
-    refresh.write_dataset_csv(df, out)
-    written = spark.read.option("header", True).schema(df.schema).csv(out)
+    folder = refresh.write_dataset_csv(df, out)
+    written = spark.read.option("header", True).schema(df.schema).csv(folder)
+    print(f"written: {folder}")
     preview(written, rows).show(truncate=False)
     print(f"shape: ({written.count()}, {len(written.columns)})")
 

@@ -16,9 +16,11 @@ lineage: a lost executor recomputes from the written table, not from the feed.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.operators import bars as B
 from tickframe.operators import benchmarks as BM
@@ -152,14 +154,26 @@ def stored_shapes(store: TableStore) -> DataFrame:
     return ST.table_shapes({name: store.read(name, schema) for name, (schema, _, _) in TABLES.items()})
 
 
-def write_dataset_csv(df: DataFrame, path: str) -> None:
-    """Writes a dataset as CSV with a header, replacing any earlier output at ``path``.
+def write_dataset_csv(df: DataFrame, path: str) -> str:
+    """Writes a dataset as CSV with a header into a new version folder under ``path``.
 
-    The output is a folder of part files; for a sorted dataset the parts are
-    in sort order. A single physical file would funnel every row through one
-    task, so it is not produced here.
+    Each write lands in ``<path>/version-<n>``, ``n`` increasing, so the newest
+    folder replaces earlier ones for readers (``read_dataset_csv``) while
+    nothing already at ``path`` is deleted. The output is a folder of part
+    files; for a sorted dataset the parts are in sort order. A single physical
+    file would funnel every row through one task, so it is not produced here.
+    Returns the folder written.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    folder = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+    df.write.mode("errorifexists").option("header", True).csv(folder)
+    return folder
+
+
+def read_dataset_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest version written by ``write_dataset_csv`` under ``path``."""
+    versions = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(f"{path.rstrip('/')}/version-*")
+    newest = versions.select(F.max(F.regexp_extract("path", r"/(version-\d+)/", 1)).alias("v")).first().v
+    return spark.read.schema(schema).option("header", True).csv(f"{path.rstrip('/')}/{newest}")
 
 
 def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +192,6 @@ def rebuild_tables(spark: SparkSession, root: str) -> DataFrame:
     refresh(store, land)
     bars = store.read("prices", PRICES)
     model = DS.model_dataset(bars, store.read("fundamentals", FUNDAMENTALS))
-    write_dataset_csv(model, f"{store.root}/exports/model_dataset")
-    exported = spark.read.schema(model.schema).option("header", True).csv(f"{store.root}/exports/model_dataset")
+    folder = write_dataset_csv(model, f"{store.root}/exports/model_dataset")
+    exported = spark.read.schema(model.schema).option("header", True).csv(folder)
     return stored_shapes(store).unionByName(ST.table_shapes({"model_dataset": exported}))

@@ -101,8 +101,10 @@ class TableStore:
         folder = self._write(table, "snapshot", df)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def _mirror_csv(self, table: str, written: DataFrame) -> None:
-        written.write.mode("append").option("header", False).csv(self.csv_dir(table))
+    def _mirror_csv(self, table: str, folder: str, written: DataFrame) -> None:
+        """Mirrors one commit's rows to its own headerless CSV folder, named like the commit."""
+        name = folder.rsplit("/", 1)[1]
+        written.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
 
     def append(
         self,
@@ -134,7 +136,7 @@ class TableStore:
         folder = self._write(table, "append", accepted)
         written = self.spark.read.schema(batch.schema).parquet(folder)
         if mirror_csv:
-            self._mirror_csv(table, written)
+            self._mirror_csv(table, folder, written)
         return written
 
     @staticmethod
@@ -190,6 +192,6 @@ class TableStore:
 
     def read_csv_mirror(self, table: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(schema).option("header", False).csv(self.csv_dir(table))
+            return self.spark.read.schema(schema).option("header", False).csv(f"{self.csv_dir(table)}/*")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
