@@ -109,3 +109,20 @@ def test_log_appends_to_a_new_table_are_read_once(spark, tmp_path):
     assert store.read("log", PRICES).count() == 2
     # Another store object on the same folder sees the same commits.
     assert TableStore(spark, str(tmp_path / "store")).read("log", PRICES).count() == 2
+
+
+def test_upsert_rewrites_only_the_batch_date_span(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    d1, d2, d3 = dt.date(2023, 5, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    store.write_snapshot("prices", _rows(spark, [("A", d1, 1.0, 1.0, 1.0, 1.0, 1.0), ("A", d2, 2.0, 2.0, 2.0, 2.0, 2.0),
+                                                 ("B", d2, 5.0, 5.0, 5.0, 5.0, 5.0)]))
+    batch = _rows(spark, [("A", d2, 9.0, 9.0, 9.0, 9.0, 9.0), ("A", d3, 3.0, 3.0, 3.0, 3.0, 3.0)])
+    merged = {(r.ticker, r.date): r.close for r in store.upsert("prices", batch, ["ticker", "date"]).collect()}
+    assert merged == {("A", d1): 1.0, ("A", d2): 9.0, ("B", d2): 5.0, ("A", d3): 3.0}
+    replace = [c for c in store._commits("prices") if "-replace-" in c]
+    assert len(replace) == 1
+    written = {(r.ticker, r.date) for r in spark.read.parquet(replace[0]).collect()}
+    assert written == {("A", d2), ("B", d2), ("A", d3)}
+    # A later skip append sees the merged state.
+    store.append("prices", _rows(spark, [("A", d1, 7.0, 7.0, 7.0, 7.0, 7.0)]), ["ticker", "date"], "skip")
+    assert store.read("prices", PRICES).count() == 4

@@ -6,7 +6,8 @@ followed, once that write has finished, by a one-row commit record naming the
 folder. Readers only see folders that have a commit record, so a write that
 stopped part-way is invisible and a rerun simply writes again. A ``snapshot``
 commit holds the whole table and hides every earlier commit; an ``append``
-commit adds rows.
+commit adds rows; a ``replace`` commit holds the rows of one date span and
+hides that span in earlier commits.
 
 Appends check the table key before writing. ``on_conflict="error"`` writes
 nothing when a batch key is null, repeated, or already stored;
@@ -18,6 +19,7 @@ collecting rows to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import time
 import uuid
@@ -29,6 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _replace_span(folder: str) -> tuple[dt.date, dt.date] | None:
+    """The date span a ``replace`` commit covers, read from its folder name."""
+    parts = folder.rsplit("/", 1)[1].split("-")
+    if len(parts) == 5 and parts[1] == "replace":
+        return dt.datetime.strptime(parts[2], "%Y%m%d").date(), dt.datetime.strptime(parts[3], "%Y%m%d").date()
+    return None
+
+
 class KeyConflictError(ValueError):
     """A strict append found a null, repeated or already stored key; nothing was written."""
 
@@ -77,11 +87,31 @@ class TableStore:
         return bool(self._commits(table))
 
     def read(self, table: str, schema: T.StructType | str) -> DataFrame:
-        """The committed rows of a table; an absent table reads as empty."""
+        """The committed rows of a table; an absent table reads as empty.
+
+        A ``replace`` commit hides the rows of earlier commits whose date lies
+        in its span. Commits between two replace commits share the same hidden
+        spans, so they are read as one scan with date filters that Parquet can
+        use to skip row groups.
+        """
         commits = self._commits(table)
         if not commits:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*commits)
+        spans = [_replace_span(folder) for folder in commits]
+        groups: list[tuple[list[str], list[tuple[dt.date, dt.date]]]] = []
+        for i, folder in enumerate(commits):
+            hidden = [span for span in spans[i + 1:] if span is not None]
+            if groups and groups[-1][1] == hidden:
+                groups[-1][0].append(folder)
+            else:
+                groups.append(([folder], hidden))
+        parts = []
+        for folders, hidden in groups:
+            part = self.spark.read.schema(schema).parquet(*folders)
+            for lo, hi in hidden:
+                part = part.where(~F.col("date").between(F.lit(lo), F.lit(hi)) | F.col("date").isNull())
+            parts.append(part)
+        return reduce(lambda a, b: a.unionByName(b), parts)
 
     # ------------------------------------------------------------ writes
 
@@ -162,14 +192,25 @@ class TableStore:
     def upsert(self, table: str, batch: DataFrame, key: list[str]) -> DataFrame:
         """Batch rows replace stored rows of the same key; new keys are added.
 
-        The merged table is written as a new snapshot, so a stop part-way leaves
-        the previous version in place and merging the same batch twice gives the
-        same table.
+        For a date key only the batch's date span is rewritten: stored rows in
+        the span that the batch does not replace, plus the batch, form one
+        ``replace`` commit that hides the span in earlier commits. Rows outside
+        the span are neither shuffled nor copied. A stop part-way leaves the
+        previous version in place, and merging the same batch twice gives the
+        same table. Without a date in the key the merged table is a new snapshot.
         """
-        overlapping, untouched = self._overlap(self.read(table, batch.schema), batch, key)
-        kept = overlapping.join(batch.select(*key), key, "left_anti")
-        merged = untouched.unionByName(kept).unionByName(batch)
-        self.write_snapshot(table, merged)
+        stored = self.read(table, batch.schema)
+        if "date" in key:
+            span = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+            if span.lo is None:
+                return stored
+            inside = stored.where(F.col("date").between(F.lit(span.lo), F.lit(span.hi)))
+            kept = inside.join(batch.select(*key), key, "left_anti")
+            kind = f"replace-{span.lo:%Y%m%d}-{span.hi:%Y%m%d}"
+            self._write(table, kind, kept.unionByName(batch))
+        else:
+            kept = stored.join(batch.select(*key), key, "left_anti")
+            self.write_snapshot(table, kept.unionByName(batch))
         return self.read(table, batch.schema)
 
     def create_tables(self, tables: dict[str, T.StructType]) -> list[str]:
