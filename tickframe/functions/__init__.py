@@ -1,0 +1 @@
+"""Column expressions and join helpers shared by the operators."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame logic: bars, indicators, profiles, benchmarks, macro, quality, stats, datasets, models."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep bar-derived tables current as deliveries arrive."""
