@@ -28,13 +28,17 @@ END_OF_DOCUMENT = 0
 VOCABULARY = "word_bpe_49k.json"
 # Words whose ids a worker remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 400_000
+# ASCII punctuation but for the apostrophe, which belongs to the letters after it.
+PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
 
 class WordTokenizer:
     """Token ids of UTF-8 texts, as little-endian unsigned 32-bit integers.
 
     A vocabulary that drops white space gives a text the ids of its words one after another,
-    so each word is tokenised once and remembered. Others get whole texts.
+    so each word is tokenised once and remembered. If it also folds case and cuts between
+    letters and punctuation, a new word is put together from its lower-cased stem and the
+    punctuation behind it. Other vocabularies get whole texts.
     """
 
     def __init__(self, path: str) -> None:
@@ -44,6 +48,8 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         a, b, both = self._encoded([b"one", b"two", b"one \n two"])
         self.by_word = a + b == both
+        a, b, both = self._encoded([b"one", b".,!", b"One.,!"])
+        self.by_stem = self.by_word and a + b == both
         self.known: dict[bytes, bytes] = {}
 
     def _encoded(self, texts: list[bytes]) -> list[bytes]:
@@ -58,9 +64,19 @@ class WordTokenizer:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
                 new = list(set(words))
-            self.known.update(zip(new, self._encoded(new)))
+            parts = {w: self._parts(w) for w in new}
+            fresh = list({p for own in parts.values() for p in own if p not in self.known})
+            self.known.update(zip(fresh, self._encoded(fresh)))
+            self.known.update({w: b"".join(self.known[p] for p in own) for w, own in parts.items()})
         return b"".join(map(self.known.__getitem__, words))
 
+    def _parts(self, word: bytes) -> tuple[bytes, ...]:
+        """Stem and punctuation, where the stem ends in a letter or digit; words with ``<`` may be special tokens."""
+        stem = word.rstrip(PUNCTUATION)
+        if self.by_stem and b"<" not in word and stem.decode("utf-8", "replace")[-1:].isalnum():
+            return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
+        return (word,)
+
 
 @lru_cache(maxsize=2)
 def tokenizer_at(path: str) -> WordTokenizer:
