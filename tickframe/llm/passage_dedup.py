@@ -94,26 +94,31 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
 
 
-def _filed(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, at, n, known): all stretches; ``known`` ones are in an earlier document of the same batch.
+def _settled(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, known) for the rows of one batch, where ``known`` rows have a key that an earlier document has too.
 
-    Known stretches get keys of their own, so that one in a third of all documents does not
-    bring all its rows to one task.
+    Nothing more is asked of known rows, so they get keys of their own. A key found in a third of
+    all documents then brings a row or so per batch to its task, and not one per document.
     """
+    order = np.lexsort((doc, key))
+    ordered = key[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
+    lowest = doc[order][new][np.cumsum(new) - 1]
+    known = np.empty(len(order), bool)
+    known[order] = doc[order] > lowest
+    return np.where(known, _mixed(doc.astype(np.uint64) * _MIX + at.astype(np.uint64)), key).view(np.int64), known
+
+
+def _filed(docs: DataFrame) -> DataFrame:
+    """(key, doc_id, at, n, known): all stretches."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [stretches(t or b"") for t in batch.column(1).to_pylist()]
             key, at, n = (np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(3))
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            order = np.lexsort((doc, key))
-            ordered = key[order]
-            new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
-            lowest = doc[order][new][np.cumsum(new) - 1]
-            known = np.empty(len(order), bool)
-            known[order] = doc[order] > lowest
-            key = np.where(known, _mixed(doc.astype(np.uint64) * _MIX + at.astype(np.uint64)), key)
-            columns = [key.astype(np.uint64).view(np.int64), doc, at.astype(np.int32), n.astype(np.int16), known]
+            key, known = _settled(key.astype(np.uint64), doc, at)
+            columns = [key, doc, at.astype(np.int32), n.astype(np.int16), known]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "at", "n", "known"])
 
     return docs.mapInArrow(scan, "key long, doc_id long, at int, n short, known boolean")
@@ -132,20 +137,26 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(string, doc_id, at): the hash of every LENGTH-byte string in the ``wanted`` stretches."""
+    """(string, doc_id, at, known): the hash of every LENGTH-byte string in the ``wanted`` stretches."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh64_intdigest
         for batch in batches:
-            for doc_id, packed, runs in zip(*batch.columns):
+            hashes, starts, sizes = [], [], []
+            for packed, runs in zip(batch.column(1), batch.column(2)):
                 text = zstandard.decompress(packed.as_py())
-                starts = [i for r in runs.as_py() for i in range(r["at"], r["at"] + r["n"])]
-                hashes = np.array([xxhash.xxh64_intdigest(text[i: i + LENGTH]) for i in starts], np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array([doc_id.as_py()] * len(starts), pa.int64()), pa.array(starts, pa.int32())],
-                    ["string", "doc_id", "at"])
+                own = [i for r in runs.as_py() for i in range(r["at"], r["at"] + r["n"])]
+                hashes.append(np.array([digest(text[i: i + LENGTH]) for i in own], np.uint64))
+                starts.append(np.array(own, np.int32))
+                sizes.append(len(own))
+            if sizes:
+                doc, at = np.repeat(batch.column(0).to_numpy(), sizes), np.concatenate(starts)
+                string, known = _settled(np.concatenate(hashes), doc, at)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (string, doc, at, known)], ["string", "doc_id", "at", "known"])
 
     runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
-    return _packed(docs).join(runs, "doc_id").select("doc_id", "packed", "runs").mapInArrow(scan, "string long, doc_id long, at int")
+    return _packed(docs).join(runs, "doc_id").select("doc_id", "packed", "runs").mapInArrow(
+        scan, "string long, doc_id long, at int, known boolean")
 
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
@@ -160,11 +171,8 @@ def repeated_starts(docs: DataFrame) -> DataFrame:
         .where("gone or mixed"),
         "repeated-stretches",
     )
-    strings = written(_strings(docs, stretch.where("not gone")), "strings")
-    first = written(
-        strings.groupBy(F.col("string").alias("s")).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").drop("last"), "repeated-strings")
-    single = strings.join(first, strings["string"] == first["s"]).where("doc_id > first")
+    strings = _strings(docs, stretch.where("not gone"))
+    single = strings.withColumn("first", F.min("doc_id").over(Window.partitionBy("string"))).where("known or doc_id > first")
     return stretch.where("gone").select("doc_id", "at", "n").union(single.select("doc_id", "at", F.lit(1).cast("short")))
 
 
