@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.tables import read_table, written
 
 LENGTH = 50
-ANCHOR = 20
+ANCHOR = 24
 # Starts whose strings all hold a given anchor; no stretch is longer.
 REACH = LENGTH - ANCHOR + 1
 # Bytes hashed at a time, which bounds the memory for a very long text.
