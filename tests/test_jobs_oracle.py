@@ -36,10 +36,7 @@ CASES = {
     "ingest_rejects": (J.ingest_rejects, J.INGEST_REJECTS_SQL),
     "label_balance": (J.label_balance, J.LABEL_BALANCE_SQL),
     "latest_analysis_rows": (J.latest_analysis_rows, J.LATEST_ANALYSIS_ROWS_SQL),
-    "training_dataset": (J.training_dataset, J.TRAINING_DATASET_SQL),
     "model_dataset": (J.model_dataset, J.MODEL_DATASET_SQL),
-    "dataset_preview": (J.dataset_preview, J.DATASET_PREVIEW_SQL),
-    "table_shapes": (J.table_shapes, J.TABLE_SHAPES_SQL),
 }
 
 

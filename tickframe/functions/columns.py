@@ -29,6 +29,15 @@ def trim_space(c: Column | str) -> Column:
     return F.btrim(c, F.lit(_WHITE_SPACE))
 
 
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def finite_number(text: Column) -> Column:
+    """Decimal text to double; null for anything else, such as ``5d``, ``0x1p3``, NaN or infinities."""
+    x = F.when(trim_space(text).rlike(_DECIMAL), trim_space(text).try_cast("double"))
+    return F.when(F.abs(x) != F.lit(float("inf")), x)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone is."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.functions.columns import ratio_change, trim_space
+from tickframe.functions.columns import finite_number, ratio_change, trim_space
 from tickframe.operators.bars import landed_bars, latest_bars
 
 CPI_SERIES = "CPIAUCSL"
@@ -36,7 +36,6 @@ def _readable_date():
 
 def parse_macro_series(observations: DataFrame) -> DataFrame:
     """Typed observations; a missing or non-numeric value is kept as null."""
-    value = F.col("value_text").try_cast("double")
     return (
         observations.select(
             "series_id",
@@ -48,7 +47,7 @@ def parse_macro_series(observations: DataFrame) -> DataFrame:
         .select(
             "series_id",
             "date",
-            F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value).alias("value"),
+            finite_number(F.col("value_text")).alias("value"),
             "loaded_at",
         )
     )

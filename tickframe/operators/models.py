@@ -4,8 +4,8 @@
 volume and fundamentals) with a chronological split: rows before
 ``split_date`` train, later rows are scored. ``walk_forward`` refits the
 classifier once per period on the training table's indicator rows dated
-before the period (minus an embargo that covers the 20-bar look-ahead of the
-labels) and scores the period, so no score ever sees its own future.
+before the period and scores the period. Both train only on rows whose label was
+complete before the scored rows begin, so no score sees its own future.
 
 Training and scoring are distributed Spark ML jobs; the driver only loops over
 the handful of periods.
@@ -19,15 +19,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.schemas import INDICATORS
-from tickframe.session import checkpoint_root
+from tickframe.session import materialize
 
 DEFAULT_SPLIT = dt.date(2023, 1, 1)
 # Rows whose labels could reach into the scored period are held out of training.
-EMBARGO_DAYS = 35
+LABEL_BARS = 5
 
 
 def _model_inputs(model_rows: DataFrame) -> DataFrame:
@@ -41,11 +41,11 @@ def _model_inputs(model_rows: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("market_cap"), F.lit(0.0)), F.lit(0.0))).alias("log_market_cap"),
         F.coalesce(F.col("pe_ratio"), F.lit(0.0)).alias("pe_ratio"),
         F.col("pe_ratio").isNull().cast("double").alias("pe_missing"),
-    ).where(F.col("log_close").isNotNull())
+    )
 
 
 def _classifier(inputs: list[str]) -> Pipeline:
-    assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features", handleInvalid="skip")
+    assembler = VectorAssembler(inputCols=inputs, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01)
     return Pipeline(stages=[assembler, scaler, classifier])
@@ -62,14 +62,38 @@ def _scored(predictions: DataFrame, extra: list[str]) -> DataFrame:
     )
 
 
+def _with_label_day(rows: DataFrame) -> DataFrame:
+    """Adds ``label_day``, the day of the bar that completed the row's 5-bar label; null when unknown."""
+    days = rows.select("ticker", "date").distinct()
+    ahead = F.lead("date", LABEL_BARS).over(Window.partitionBy("ticker").orderBy("date"))
+    return rows.join(days.withColumn("label_day", ahead), ["ticker", "date"], "left")
+
+
+def _fit_and_score(rows: DataFrame, inputs: list[str], start: dt.date, end: dt.date | None, extra: list[str]) -> DataFrame:
+    """Scores every row dated from ``start`` to before ``end`` with a model of labels complete before ``start``.
+
+    Rows with a missing input, and all rows when there is nothing to learn from, get null scores.
+    """
+    complete = F.lit(True)
+    for name in inputs:
+        complete = complete & F.col(name).isNotNull()
+    wanted = rows.where(F.col("date") >= F.lit(start))
+    if end is not None:
+        wanted = wanted.where(F.col("date") < F.lit(end))
+    train = rows.where((F.col("label_day") < F.lit(start)) & F.col("label").isNotNull() & complete)
+    unscored = ["ticker", "date", *extra, "target_5d", F.lit(None).cast("double").alias("probability_up"),
+                F.lit(None).cast("int").alias("predicted_5d")]
+    if train.isEmpty():
+        return wanted.select(*unscored)
+    fitted = _classifier(inputs).fit(train)
+    return _scored(fitted.transform(wanted.where(complete)), extra).unionByName(wanted.where(~complete).select(*unscored))
+
+
 def direction_model(model_rows: DataFrame, split_date: dt.date = DEFAULT_SPLIT) -> DataFrame:
-    """Scores rows dated on or after ``split_date`` with a model fitted on earlier rows."""
-    rows = _model_inputs(model_rows).withColumn("label", F.col("target_5d").cast("double"))
+    """Scores rows dated on or after ``split_date`` with a model fitted on labels known before it."""
+    rows = _with_label_day(_model_inputs(model_rows).withColumn("label", F.col("target_5d").cast("double")))
     inputs = ["log_close", "log_volume", "log_market_cap", "pe_ratio", "pe_missing"]
-    train = rows.where(F.col("date") < F.lit(split_date))
-    test = rows.where(F.col("date") >= F.lit(split_date))
-    fitted = _classifier(inputs).fit(train)
-    return _scored(fitted.transform(test), [])
+    return _fit_and_score(materialize(rows), inputs, split_date, None, [])
 
 
 def periods(first: dt.date, last: dt.date, months: int = 6) -> list[tuple[dt.date, dt.date]]:
@@ -84,29 +108,16 @@ def periods(first: dt.date, last: dt.date, months: int = 6) -> list[tuple[dt.dat
     return out
 
 
-def walk_forward(training_rows: DataFrame, period_list: list[tuple[dt.date, dt.date]], min_train_rows: int = 100) -> DataFrame:
-    """Refits per period on earlier labelled rows and scores that period's rows."""
-    rows = training_rows.where(F.col("target_5d").isNotNull()).select(
-        "ticker", "date", "target_5d", *[F.col(c) for c in INDICATORS]
-    ).withColumn("label", F.col("target_5d").cast("double"))
-    # Every period reads these rows; checkpoint them once to the shared folder.
-    checkpoint_root(training_rows.sparkSession)
-    rows = rows.checkpoint()
-    scored = []
+def walk_forward(training_rows: DataFrame, period_list: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Refits per period on labels known before it and scores all labelled rows of the period."""
+    rows = _with_label_day(training_rows.select("ticker", "date", "target_5d", *[F.col(c) for c in INDICATORS]))
+    rows = materialize(rows.where(F.col("target_5d").isNotNull()).withColumn("label", F.col("target_5d").cast("double")))
+    out = None
     for start, end in period_list:
-        train = rows.where(F.col("date") < F.date_sub(F.lit(start), EMBARGO_DAYS))
-        if train.limit(min_train_rows).count() < min_train_rows:
-            continue
-        fitted = _classifier(list(INDICATORS)).fit(train)
-        test = rows.where((F.col("date") >= F.lit(start)) & (F.col("date") < F.lit(end)))
-        scored.append(
-            _scored(fitted.transform(test), [F.lit(start).alias("period_start")])
-        )
-    if not scored:
+        scored = _fit_and_score(rows.withColumn("period_start", F.lit(start)), list(INDICATORS), start, end, ["period_start"])
+        out = scored if out is None else out.unionByName(scored)
+    if out is None:
         return training_rows.sparkSession.createDataFrame(
             [], "ticker string, date date, period_start date, target_5d int, probability_up double, predicted_5d int"
         )
-    out = scored[0]
-    for part in scored[1:]:
-        out = out.unionByName(part)
     return out

@@ -13,22 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.functions.columns import utc_date
+from tickframe.functions.columns import finite_number, utc_date
 from tickframe.schemas import PROFILE_COLUMNS, PROFILE_FIELDS
 
-_CORRUPT = "_corrupt_body"
 
-BODY_SCHEMA = T.StructType(
-    [T.StructField(key, T.StringType(), True) for _, key, _ in PROFILE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
-)
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
-
-
-def finite_number(text: Column) -> Column:
-    """Text to double; null for non-numbers, NaN and infinities."""
-    x = text.try_cast("double")
-    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+BODY_SCHEMA = T.StructType([T.StructField(key, T.StringType(), True) for _, key, _ in PROFILE_FIELDS])
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def typed_field(text: Column, dtype: T.DataType) -> Column:
@@ -38,13 +28,18 @@ def typed_field(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.DoubleType):
         return number
     # Integral columns: exact for integer text, truncated for other finite numbers.
-    exact = text.try_cast(dtype.simpleString())
+    exact = F.when(number.isNotNull(), text.try_cast(dtype.simpleString()))
     return F.coalesce(exact, number.try_cast(dtype.simpleString()))
 
 
 def is_json_object(body: Column) -> Column:
-    """True for a valid JSON object; false for arrays, scalars, broken or missing text."""
-    return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
+    """True when the text is one valid JSON object and nothing else.
+
+    The text is read as the only element of an array: quotes of the wrong kind, text behind
+    the object, a second object or a scalar then give no array of one object.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("\n]")), "array<struct<symbol:string>>", _JSON_OPTIONS)
+    return F.coalesce((F.size(wrapped) == 1) & F.get(wrapped, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_profiles(responses: DataFrame) -> DataFrame:
@@ -56,7 +51,7 @@ def parse_profiles(responses: DataFrame) -> DataFrame:
         "fetched_at",
         is_json_object(F.col("body")).alias("_object"),
         F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS).alias("p"),
-    ).where(F.col("_object") & F.col(f"p.{_CORRUPT}").isNull())
+    ).where("_object")
     return parsed.select(
         "response_id",
         "ticker",

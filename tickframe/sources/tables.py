@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.session import fresh_dir
+
 
 def _replace_span(folder: str) -> tuple[dt.date, dt.date] | None:
     """The date span a ``replace`` commit covers, read from its folder name."""
@@ -115,11 +117,15 @@ class TableStore:
 
     # ------------------------------------------------------------ writes
 
-    def _write(self, table: str, kind: str, df: DataFrame) -> str:
+    def _write(self, table: str, kind: str, df: DataFrame, mirror_csv: bool = False) -> str:
+        """Writes the rows, then their CSV mirror, then the record that makes both count."""
         self._commit_names(table)
         name = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.table_dir(table)}/data/{name}"
         df.write.mode("errorifexists").parquet(folder)
+        if mirror_csv:
+            rows = self.spark.read.schema(df.schema).parquet(folder)
+            rows.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
         record = self.spark.createDataFrame([(name,)], "commit string").coalesce(1)
         record.write.mode("errorifexists").json(f"{self.table_dir(table)}/commits/{name}")
         with self._lock:
@@ -131,11 +137,6 @@ class TableStore:
         folder = self._write(table, "snapshot", df)
         return self.spark.read.schema(df.schema).parquet(folder)
 
-    def _mirror_csv(self, table: str, folder: str, written: DataFrame) -> None:
-        """Mirrors one commit's rows to its own headerless CSV folder, named like the commit."""
-        name = folder.rsplit("/", 1)[1]
-        written.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
-
     def append(
         self,
         table: str,
@@ -144,30 +145,28 @@ class TableStore:
         on_conflict: str = "skip",
         mirror_csv: bool = False,
     ) -> DataFrame:
-        """Appends ``batch`` under key ``key``; returns the accepted rows as written."""
+        """Appends ``batch`` under key ``key``; returns the accepted rows as written.
+
+        A batch with a null or repeated key is refused. Stored keys are skipped or, with
+        ``on_conflict="error"``, refused as well. The batch is computed once, into the shared
+        checkpoint folder, and checked and appended from there.
+        """
         if on_conflict not in ("skip", "error"):
             raise ValueError("on_conflict must be 'skip' or 'error'")
-        stored_keys, _ = self._overlap(self.read(table, batch.schema), batch, key)
-        stored_keys = stored_keys.select(*key)
-        if on_conflict == "error":
-            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-            null_key = batch.where(any_null).limit(1).count() > 0
-            if null_key:
-                raise KeyConflictError(f"{table}: batch has a null key")
-            repeated = batch.groupBy(*key).count().where(F.col("count") > 1).limit(1).count() > 0
-            if repeated:
-                raise KeyConflictError(f"{table}: batch repeats a key")
-            clash = batch.join(stored_keys, key, "left_semi").limit(1).count() > 0
-            if clash:
-                raise KeyConflictError(f"{table}: batch has keys that are already stored")
-            accepted = batch
-        else:
-            accepted = batch.join(stored_keys, key, "left_anti")
-        folder = self._write(table, "append", accepted)
-        written = self.spark.read.schema(batch.schema).parquet(folder)
-        if mirror_csv:
-            self._mirror_csv(table, folder, written)
-        return written
+        staged = fresh_dir(self.spark, f"staged-{table}")
+        batch.write.parquet(staged)
+        batch = self.spark.read.schema(batch.schema).parquet(staged)
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        if not batch.where(any_null).isEmpty():
+            raise KeyConflictError(f"{table}: batch has a null key")
+        if not batch.groupBy(*key).count().where(F.col("count") > 1).isEmpty():
+            raise KeyConflictError(f"{table}: batch repeats a key")
+        stored_keys = self._overlap(self.read(table, batch.schema), batch, key)[0].select(*key)
+        if on_conflict == "error" and not batch.join(stored_keys, key, "left_semi").isEmpty():
+            raise KeyConflictError(f"{table}: batch has keys that are already stored")
+        accepted = batch if on_conflict == "error" else batch.join(stored_keys, key, "left_anti")
+        folder = self._write(table, "append", accepted, mirror_csv)
+        return self.spark.read.schema(batch.schema).parquet(folder)
 
     @staticmethod
     def _overlap(stored: DataFrame, batch: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -232,7 +231,9 @@ class TableStore:
         return self.spark.sql(query)
 
     def read_csv_mirror(self, table: str, schema: T.StructType) -> DataFrame:
+        """The mirrored rows of committed appends."""
+        mirrors = [f"{self.csv_dir(table)}/{n}" for n in self._commit_names(table) if "-append-" in n]
         try:
-            return self.spark.read.schema(schema).option("header", False).csv(f"{self.csv_dir(table)}/*")
+            return self.spark.read.schema(schema).option("header", False).csv(mirrors)
         except AnalysisException:
             return self.spark.createDataFrame([], schema)

@@ -61,9 +61,11 @@ def _batch_latest(batch: DataFrame) -> DataFrame:
     )
 
 
-def _current_log(store: TableStore) -> DataFrame:
-    """The change log reduced to the latest delivery per (ticker, date), stamp kept."""
+def _current_log(store: TableStore, symbols: DataFrame | None = None) -> DataFrame:
+    """The change log, of ``symbols`` if given, reduced to the latest delivery per (ticker, date), stamp kept."""
     log = store.read("price_log", LOG_SCHEMA)
+    if symbols is not None:
+        log = log.join(symbols.select("ticker"), "ticker", "left_semi")
     latest = F.max(F.struct(*DELIVERY, *OHLCV))
     return log.groupBy("ticker", "date").agg(latest.alias("b")).select(
         "ticker", "date", *[F.col(f"b.{c}").alias(c) for c in DELIVERY + OHLCV]
@@ -119,7 +121,8 @@ class BarStreamState:
             if self.watchlist is not None:
                 changed = changed.join(requested_symbols(self.watchlist), "ticker", "left_semi")
             changed = self.store.write_snapshot("_changed", changed)
-            prices = in_date_range(current_prices(self.store), self.start, self.end)
+            prices = _current_log(self.store, changed).select("ticker", "date", *OHLCV)
+            prices = in_date_range(prices, self.start, self.end)
             series = prices.join(changed, "ticker")
             version = time.time_ns()
             for table, (compute, history, relabel) in self.derived.items():
@@ -130,24 +133,26 @@ class BarStreamState:
             self.compact()
 
     def compact(self) -> None:
-        """Rewrites each log as a snapshot of its current rows, one marker per symbol."""
+        """Rewrites each log as a snapshot of what still counts in it.
+
+        Rows and markers keep their versions. Each snapshot therefore reads like the log it
+        replaces, whether or not the others were written before a stop.
+        """
         self.store.write_snapshot("price_log", _current_log(self.store))
-        version = time.time_ns()
         for table in self.derived:
             schema = self._schemas.get(table)
-            if schema is None:
-                continue
-            current = self.store.write_snapshot(
-                f"_{table}_current", self.derived_rows(table, schema).withColumn("version", F.lit(version))
-            )
-            markers = current.groupBy("ticker").agg(
-                F.min("date").alias("from_date"), F.lit(version).alias("version")
-            )
-            self.store.write_snapshot(table, current)
-            self.store.write_snapshot(f"{table}_markers", markers)
-
-    def derived_rows(self, table: str, schema) -> DataFrame:
-        """Current rows: those whose version is the newest marker covering their date."""
+            if schema is not None:
+                self.store.write_snapshot(table, self._current_rows(table, schema))
+                self.store.write_snapshot(f"{table}_markers", self._current_markers(table))
+
+    def _current_markers(self, table: str) -> DataFrame:
+        """Markers that no newer marker from the same or an earlier date covers."""
+        before = Window.partitionBy("ticker").orderBy("from_date", F.desc("version")).rowsBetween(Window.unboundedPreceding, -1)
+        marks = self.store.read(f"{table}_markers", MARKER_SCHEMA)
+        newest = marks.withColumn("_newest", F.max("version").over(before))
+        return newest.where(F.col("_newest").isNull() | (F.col("version") > F.col("_newest"))).drop("_newest")
+
+    def _current_rows(self, table: str, schema) -> DataFrame:
         rows = self.store.read(table, schema).withColumn("_kind", F.lit(1))
         marks = self.store.read(f"{table}_markers", MARKER_SCHEMA).select(
             "ticker", F.col("from_date").alias("date"), F.col("version").alias("_cover"), F.lit(0).alias("_kind")
@@ -156,7 +161,11 @@ class BarStreamState:
         w = Window.partitionBy("ticker").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, 0)
         covered = events.withColumn("_newest", F.max("_cover").over(w))
         current = covered.where((F.col("_kind") == 1) & (F.col("version") == F.col("_newest")))
-        return current.drop("_kind", "_cover", "_newest", "version")
+        return current.drop("_kind", "_cover", "_newest")
+
+    def derived_rows(self, table: str, schema) -> DataFrame:
+        """Current rows: those whose version is the newest marker covering their date."""
+        return self._current_rows(table, schema).drop("version")
 
 
 MARKER_SCHEMA = "ticker string, from_date date, version bigint"
