@@ -16,9 +16,9 @@ from bisect import bisect_left, insort
 from collections import defaultdict
 from typing import NamedTuple
 
-GROUPS = 128
-# Lengths above this share of the capacity count as large.
-LARGE_SHARE = 1 / 5
+# Numbers of groups, and the share of the capacity above which a length counts as large. Which
+# of them wastes least depends on the lengths, so all are tried.
+SETTINGS = ((128, 1 / 8), (128, 1 / 3), (400, 1 / 2))
 
 
 class Run(NamedTuple):
@@ -94,9 +94,17 @@ def _configured(groups: list[list[list[int]]], capacity: int) -> list[tuple[int,
     return filled
 
 
-def plan(lengths: dict[int, int], capacity: int, n_groups: int = GROUPS) -> list[Run]:
-    """Places every piece of the histogram ``lengths`` (length to count); lengths are 1 to ``capacity``."""
-    large = {k: n for k, n in lengths.items() if k > capacity * LARGE_SHARE and n}
+def plan(lengths: dict[int, int], capacity: int) -> list[Run]:
+    """Places every piece of the histogram ``lengths`` (length to count) in as few sequences as any setting needs.
+
+    Lengths are 1 to ``capacity``.
+    """
+    plans = [_planned(lengths, capacity, *setting) for setting in SETTINGS]
+    return min(plans, key=lambda runs: max((r.sequence + r.count for r in runs), default=0))
+
+
+def _planned(lengths: dict[int, int], capacity: int, n_groups: int, large_share: float) -> list[Run]:
+    large = {k: n for k, n in lengths.items() if k > capacity * large_share and n}
     by_room: dict[int, list[tuple[int, tuple[int, ...]]]] = defaultdict(list)
     for count, slots in _configured(linear_groups(large, n_groups), capacity):
         by_room[capacity - sum(slots)].append((count, slots))
