@@ -165,26 +165,12 @@ def etf_features(
     return etf_features_from(trailing_bars(feed, candidates, as_of, TRAILING_MONTHS), assets, kinds, as_of)
 
 
-def benchmark_returns(feed: DataFrame, assets: DataFrame, lookup: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Daily return of every benchmark in use, any kind, per (symbol, date).
-
-    A benchmark's indicators do not depend on the kind that uses it, so the
-    returns are computed once per symbol.
-    """
-    used = distinct_benchmarks(assets)
-    return price_features(benchmark_bars(feed, used, lookup, as_of)).select("ticker", "date", "return")
-
-
 def asset_benchmark_panel(features: DataFrame, assets: DataFrame, returns: DataFrame) -> DataFrame:
     """Each stock's daily return beside the same-day returns of its three benchmarks."""
     links = assets.select("ticker", *[BENCHMARK_COLUMN[k] for k in BENCHMARK_KINDS])
     out = features.select("ticker", "date", "return").join(links, "ticker", "left")
-    # Benchmark rows are bounded by the lookup's symbols (counted when read) times
-    # the days of the trailing window, so this side is broadcast by that bound; the
-    # three joins read the same broadcast.
-    side = F.broadcast(returns)
     for kind in BENCHMARK_KINDS:
-        b = side.alias(kind)
+        b = returns.alias(kind)
         out = out.join(
             b, (out[BENCHMARK_COLUMN[kind]] == F.col(f"{kind}.ticker")) & (out["date"] == F.col(f"{kind}.date")), "left"
         ).select(*[out[c] for c in out.columns], F.col(f"{kind}.return").alias(f"{kind}_return"))

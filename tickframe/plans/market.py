@@ -157,23 +157,30 @@ def etf_features(
     return BM.etf_features(Landing(spark, root).bar_feed, assets, benchmark_lookup(spark, root), kinds, as_of)
 
 
-def asset_benchmark_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Each stock's daily return beside its benchmarks' same-day returns."""
+def stock_and_benchmark_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Watchlist bars, bars of the benchmarks' trailing window, and the asset table.
+
+    Both sets of bars are cut from one feed pass, checkpointed once.
+    """
     land = Landing(spark, root)
     # The asset table feeds both the links and the benchmarks in use; checkpoint it once.
     assets, lookup = materialize(asset_profiles(spark, root)), benchmark_lookup(spark, root)
     symbols = B.requested_symbols(land.watchlist)
-    as_of = BM.DEFAULT_AS_OF
-    bench_start = B.trailing_start(as_of, BM.TRAILING_MONTHS) - dt.timedelta(days=3)
-    after = as_of + dt.timedelta(days=1)
+    bench_start = B.trailing_start(BM.DEFAULT_AS_OF, BM.TRAILING_MONTHS) - dt.timedelta(days=3)
+    after = BM.DEFAULT_AS_OF + dt.timedelta(days=1)
     requests = B.range_request(symbols, B.DEFAULT_START, B.DEFAULT_END).unionByName(
         B.range_request(BM.lookup_symbols(lookup), bench_start, after)
     )
-    # Stock and benchmark bars come from one feed pass, checkpointed once.
     bars = materialize(B.requested_bars(land.bar_feed, requests, min(B.DEFAULT_START, bench_start), after))
     stock = B.in_date_range(bars.join(broadcast_if_small(symbols), "ticker", "left_semi"), B.DEFAULT_START, B.DEFAULT_END)
+    return stock, bars, assets
+
+
+def asset_benchmark_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's daily return beside its benchmarks' same-day returns."""
+    stock, bars, assets = stock_and_benchmark_bars(spark, root)
     used = BM.distinct_benchmarks(assets)
-    returns = I.price_features(BM.used_bars(bars, used, as_of)).select("ticker", "date", "return")
+    returns = I.price_features(BM.used_bars(bars, used)).select("ticker", "date", "return")
     return BM.asset_benchmark_panel(I.price_features(stock), assets, returns)
 
 
