@@ -103,7 +103,9 @@ def scan_requested_bars(feed: DataFrame, watchlist: DataFrame) -> DataFrame:
     range condition.
     """
     requests = broadcast_if_small(watchlist.select("request_id", "ticker", "start_date", "end_date"))
-    bars = symbol_bars(feed, broadcast_if_small(requested_symbols(watchlist)))
+    spans = watchlist.groupBy("ticker").agg(F.min("start_date").alias("start"), F.max("end_date").alias("end"))
+    first, last = spans.agg(F.min("start"), F.max("end")).first()
+    bars = requested_bars(feed, spans, first, last)
     joined = bars.join(requests, "ticker").where(
         (F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date"))
     )

@@ -30,7 +30,6 @@ def _rule(name: str, cond: Column) -> Column:
 
 def invalid_bars(feed: DataFrame) -> DataFrame:
     """One row per distinct delivered bar and broken rule; comparisons with null or NaN never breach."""
-    rows = feed.dropDuplicates(["fetch_id", "ticker", "date"])
     o, h, lo, c = (nan_to_null(x) for x in ("open", "high", "low", "close"))
     missing = F.lit(False)
     for x in OHLCV:
@@ -42,12 +41,9 @@ def invalid_bars(feed: DataFrame) -> DataFrame:
         _rule("high_below_low", h < lo),
         _rule("close_outside_range", (c < lo) | (c > h)),
     )
-    return rows.select(
-        "fetch_id",
-        trim_space("ticker").alias("ticker"),
-        "date",
-        F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"),
-    )
+    # Rules are tested in the scan, so only the few broken ones are shuffled to drop repeated deliveries.
+    broken = feed.select("fetch_id", "ticker", "date", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
+    return broken.distinct().withColumn("ticker", trim_space("ticker"))
 
 
 def bar_revisions(feed: DataFrame) -> DataFrame:

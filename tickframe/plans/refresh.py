@@ -72,8 +72,12 @@ def refresh(
     start: dt.date = B.DEFAULT_START,
     end: dt.date = B.DEFAULT_END,
     as_of: dt.date = BM.DEFAULT_AS_OF,
+    lookup_lines: DataFrame | None = None,
 ) -> None:
-    """Builds every table from the landing folder and appends it to ``store``."""
+    """Builds every table from the landing folder and appends it to ``store``.
+
+    ``lookup_lines`` takes the place of the landed ``benchmark_dim`` table.
+    """
 
     store.create_tables({name: schema for name, (schema, _, _) in TABLES.items()})
 
@@ -85,7 +89,7 @@ def refresh(
     # volatility index, each over a superset of its window, written once.
     spark = store.spark
     symbols = B.requested_symbols(land.watchlist)
-    lookup = BM.benchmark_lookup(land.benchmark_dim)
+    lookup = BM.benchmark_lookup(land.benchmark_dim if lookup_lines is None else lookup_lines)
     index = spark.createDataFrame([(M.VOLATILITY_INDEX,)], "ticker string")
     slack = dt.timedelta(days=3)
     bench_start = B.trailing_start(as_of, BM.TRAILING_MONTHS) - slack

@@ -91,15 +91,17 @@ def resume_refresh(store: TableStore, land: Landing) -> DataFrame:
 
 
 def incremental_features(spark: SparkSession, root: str) -> DataFrame:
-    """Indicators of the bars that arrived after each stored ticker's last day."""
+    """Appends the indicators of bars after each stored ticker's last day; returns what was added."""
     land = Landing(spark, root)
-    return INC.incremental_features(stored_rows(land.stored_prices), land.bar_feed)
+    store = TableStore(spark, fresh_dir(spark, "incremental-features"))
+    return store.append("features", INC.incremental_features(stored_rows(land.stored_prices), land.bar_feed), PRICE_KEY)
 
 
 def incremental_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Labels that the bars after each stored ticker's last day complete."""
+    """Appends the labels that bars after each stored ticker's last day complete; returns what was added."""
     land = Landing(spark, root)
-    return INC.incremental_targets(stored_rows(land.stored_prices), land.bar_feed)
+    store = TableStore(spark, fresh_dir(spark, "incremental-targets"))
+    return store.append("targets", INC.incremental_targets(stored_rows(land.stored_prices), land.bar_feed), PRICE_KEY)
 
 
 # Reference SQL (DuckDB dialect) over the landing tables. Incremental results are

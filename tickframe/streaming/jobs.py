@@ -22,7 +22,8 @@ from tickframe.streaming import bars as SB
 
 def feed_stream_path(root: str) -> str:
     """File-stream path of a landing folder's bar feed (a file or a folder of files)."""
-    return landing_path(root, "bar_feed") + "*"
+    # A file stream takes a single file only as a pattern; this one matches that name alone.
+    return landing_path(root, "{bar_feed}")
 
 
 def bar_stream_state(
