@@ -9,6 +9,8 @@ length and its rank among pieces of that length.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from zlib import crc32
@@ -30,52 +32,64 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_WORDS = 400_000
 # ASCII punctuation but for the apostrophe, which belongs to the letters after it.
 PUNCTUATION = b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
+# Small letters of ASCII and Latin-1, which no text normalisation changes.
+LETTERS = "".join(c for c in map(chr, range(256)) if c.islower() and c not in "ªµº")
+PLAIN = re.compile(f"[{LETTERS}]+").fullmatch
 
 
-class WordTokenizer:
-    """Token ids of UTF-8 texts, as little-endian unsigned 32-bit integers.
+class WordTokenizer(dict):
+    """Token ids of UTF-8 texts, as little-endian unsigned 32-bit integers; maps known words to their ids.
 
     A vocabulary that drops white space gives a text the ids of its words one after another,
     so each word is tokenised once and remembered. If it also folds case and cuts between
     letters and punctuation, a new word is put together from its lower-cased stem and the
-    punctuation behind it. Other vocabularies get whole texts.
+    punctuation behind it, and stems of plain letters go straight to the vocabulary's merges.
+    Other vocabularies get whole texts.
     """
 
     def __init__(self, path: str) -> None:
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        a, b, both = self._encoded([b"one", b"two", b"one \n two"])
-        self.by_word = a + b == both
-        a, b, both = self._encoded([b"one", b".,!", b"One.,!"])
-        self.by_stem = self.by_word and a + b == both
-        self.known: dict[bytes, bytes] = {}
+        encoded = self._encoded
+        self.by_word = encoded(b"one") + encoded(b"two") == encoded(b"one \n two")
+        self.by_stem = self.by_word and encoded(b"one") + encoded(b".,!") == encoded(b"One.,!")
+        # How byte-level merges spell each letter.
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in LETTERS}
+        self.by_merges = self.by_stem and all(self._merged(w) == encoded(w.encode()) for w in ("one", "zwölfß", LETTERS))
 
-    def _encoded(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _encoded(self, text: bytes) -> bytes:
+        found = self.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False)
+        return array("I", found.ids).tobytes()
+
+    def _merged(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(letters.translate(self.spelling))]).tobytes()
 
     def ids(self, text: bytes) -> bytes:
-        if not self.by_word:
-            return self._encoded([text])[0]
-        words = text.split()
-        if new := list({w for w in words if w not in self.known}):
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            parts = {w: self._parts(w) for w in new}
-            fresh = list({p for own in parts.values() for p in own if p not in self.known})
-            self.known.update(zip(fresh, self._encoded(fresh)))
-            self.known.update({w: b"".join(self.known[p] for p in own) for w, own in parts.items()})
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _parts(self, word: bytes) -> tuple[bytes, ...]:
-        """Stem and punctuation, where the stem ends in a letter or digit; words with ``<`` may be special tokens."""
+        return b"".join(map(self.__getitem__, text.split())) if self.by_word else self._encoded(text)
+
+    def __missing__(self, word: bytes) -> bytes:
+        """Tokenises a new word; words with ``<`` may be special tokens and stay whole."""
         stem = word.rstrip(PUNCTUATION)
-        if self.by_stem and b"<" not in word and stem.decode("utf-8", "replace")[-1:].isalnum():
-            return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
-        return (word,)
+        letters = stem.decode("utf-8", "replace")
+        if not self.by_stem or b"<" in word or not letters[-1:].isalnum():
+            found = self._encoded(word)
+        elif len(stem) < len(word):
+            found = self[stem] + self[word[len(stem):]]
+        elif stem != stem.lower():
+            found = self[stem.lower()]
+        elif self.by_merges and PLAIN(letters):
+            found = self._merged(letters)
+        else:
+            found = self._encoded(word)
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[word] = found
+        return found
 
 
 @lru_cache(maxsize=2)
