@@ -172,3 +172,12 @@ def test_pipeline_keeps_columns_until_the_last_stage(spark, docs, tables):
         kept = stage(spark, kept, tables)
         assert kept.columns == docs.columns, name
     assert corpus_pipeline.STAGES[-1][1](spark, kept, tables).select("doc_id").distinct().count() == kept.count() > 0
+
+
+def test_words_tokenised_apart_give_the_ids_of_the_whole_text():
+    # Made-up text with contractions, special-token look-alikes, ligatures, final sigma and combining accents.
+    odd = ["Don't STOP, it's ΑΣ ΟΔΟΣ. ﬁ ª º µ x’s <|endoftext|>a 12ab3 éa e\u0301a ß ẞ ÉCOLE... a.b.c \x00 \u0085 x\u2003y", "", "(zwölf) Año!? año"]
+    tokenizer = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    for text in odd:
+        whole = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert list(memoryview(tokenizer.ids(text.encode())).cast("I")) == whole
