@@ -73,10 +73,13 @@ def refresh(
     end: dt.date = B.DEFAULT_END,
     as_of: dt.date = BM.DEFAULT_AS_OF,
     lookup_lines: DataFrame | None = None,
+    symbols: DataFrame | None = None,
+    reports: bool = True,
 ) -> None:
     """Builds every table from the landing folder and appends it to ``store``.
 
-    ``lookup_lines`` takes the place of the landed ``benchmark_dim`` table.
+    ``lookup_lines`` takes the place of the landed ``benchmark_dim`` table and ``symbols``
+    (column ``ticker``) that of the watchlist. ``reports`` adds the tables of rejected rows.
     """
 
     store.create_tables({name: schema for name, (schema, _, _) in TABLES.items()})
@@ -88,7 +91,8 @@ def refresh(
     # One pass over the feed: watchlist bars, candidate benchmark bars and the
     # volatility index, each over a superset of its window, written once.
     spark = store.spark
-    symbols = B.requested_symbols(land.watchlist)
+    watchlist = land.watchlist if symbols is None else symbols
+    symbols = B.requested_symbols(watchlist)
     lookup = BM.benchmark_lookup(land.benchmark_dim if lookup_lines is None else lookup_lines)
     index = spark.createDataFrame([(M.VOLATILITY_INDEX,)], "ticker string")
     slack = dt.timedelta(days=3)
@@ -114,6 +118,14 @@ def refresh(
         vix = M.vix_from_bars(staged, as_of)
         return M.macro_dataset(M.inflation_yoy(parsed_macro), M.interest_rate(parsed_macro), vix)
 
+    rejected = [
+        lambda: store.write_snapshot("profile_rejects", P.rejected_profile_responses(land.profile_responses)),
+        lambda: store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations)),
+        lambda: store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed)),
+        lambda: store.write_snapshot(
+            "ingest_rejects", Q.ingest_rejects(watchlist, land.bar_feed, land.profile_responses, parsed)
+        ),
+    ]
     _together(
         lambda: put("prices", run_bars()),
         lambda: put("features", I.price_features(run_bars())),
@@ -121,12 +133,7 @@ def refresh(
         lambda: put("fundamentals", P.fundamentals_snapshot(parsed)),
         lambda: put("assets", BM.attach_benchmarks(P.latest_profiles(parsed), lookup)),
         lambda: put("macro", macro()),
-        lambda: store.write_snapshot("profile_rejects", P.rejected_profile_responses(land.profile_responses)),
-        lambda: store.write_snapshot("macro_rejects", M.macro_date_rejects(land.macro_observations)),
-        lambda: store.write_snapshot("bar_quarantine", Q.invalid_bars(land.bar_feed)),
-        lambda: store.write_snapshot(
-            "ingest_rejects", Q.ingest_rejects(land.watchlist, land.bar_feed, land.profile_responses, parsed)
-        ),
+        *(rejected if reports else []),
     )
 
     assets = store.read("assets", ASSETS)

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import bars as B
 from tickframe.operators import benchmarks as BM
+from tickframe.operators import datasets as DS
+from tickframe.operators import forecast
 from tickframe.operators import indicators as I
+from tickframe.operators import macro as M
+from tickframe.operators import point_in_time as PT
+from tickframe.operators import profiles as P
 from tickframe.operators import research as R
 from tickframe.operators import risk
 from tickframe.plans import market
+from tickframe.plans.refresh import write_dataset_csv
 from tickframe.schemas import INDICATORS
+from tickframe.session import fresh_dir, materialize
 from tickframe.sources.landing import Landing
 
 
@@ -42,6 +51,32 @@ def stale_stored_prices(spark: SparkSession, root: str) -> DataFrame:
     return R.stale_stored_prices(land.stored_prices, land.bar_feed)
 
 
+def growth_forecast(spark: SparkSession, root: str, end: dt.date = B.DEFAULT_END) -> DataFrame:
+    """Current stocks ranked by their forecast return over the two bars from ``end`` on."""
+    return forecast.growth_forecast(market.watchlist_bars(spark, root, end=end), end)
+
+
+def point_in_time_dataset(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Training table of what was known on each bar's day, also written as CSV with a header.
+
+    The CSV goes to a new version folder under ``out``, or under the checkpoint folder.
+    """
+    stock, benchmarks, assets = market.stock_and_benchmark_bars(spark, root)
+    beta = risk.rolling_beta(stock, assets, BM.benchmark_prices_from(benchmarks, assets, "market"))
+    strength = risk.relative_strength(stock, assets, BM.benchmark_prices_from(benchmarks, assets, "sector"))
+    rows = (
+        DS.features_with_labels(stock)
+        .join(beta.select("ticker", "date", "beta_60", "correlation_60"), ["ticker", "date"], "left")
+        .join(strength.select("ticker", "date", "relative_strength_20"), ["ticker", "date"], "left")
+    )
+    parsed = market.parse_macro_series(spark, root)
+    days = PT.calendar(spark, B.DEFAULT_START, B.DEFAULT_END)
+    macro = PT.macro_by_day(days, M.inflation_yoy(parsed), M.interest_rate(parsed), market.vix_series(spark, root))
+    dataset = materialize(PT.point_in_time_dataset(rows, market.fundamentals_snapshot(spark, root), macro))
+    write_dataset_csv(dataset, out or fresh_dir(spark, "point-in-time-dataset"))
+    return dataset
+
+
 # Reference SQL (DuckDB dialect) over the landing tables.
 _STOCKS = f"""
 bars AS ({B.WATCHLIST_BARS_SQL}), {I.INDICATOR_CTES},
@@ -96,3 +131,21 @@ d AS (SELECT indicator, horizon, date, corr(rx, ry) AS c FROM r GROUP BY indicat
 SELECT indicator, horizon, count(*) AS days, avg(c) AS mean_correlation, stddev_samp(c) AS sd_correlation
 FROM d GROUP BY indicator, horizon
 """
+
+POINT_IN_TIME_DATASET_SQL = f"""
+WITH f AS ({market.PRICE_FEATURES_SQL}), b AS ({ROLLING_BETA_SQL}), s AS ({BENCHMARK_RELATIVE_STRENGTH_SQL}),
+t AS ({market.FORWARD_TARGETS_SQL}), q AS ({P.FUNDAMENTALS_SNAPSHOT_SQL}),
+i AS (SELECT * FROM ({M.INFLATION_YOY_SQL}) WHERE inflation IS NOT NULL),
+r AS (SELECT * FROM ({M.INTEREST_RATE_SQL}) WHERE interest_rate IS NOT NULL),
+v AS (SELECT * FROM ({market.VIX_SERIES_SQL}) WHERE vix IS NOT NULL)
+SELECT f.*, beta_60, correlation_60, relative_strength_20, q.date AS snapshot_date, market_cap, pe_ratio,
+       inflation, interest_rate, vix, future_return_5d, future_return_20d, target_5d, target_20d
+FROM f LEFT JOIN b ON b.ticker = f.ticker AND b.date = f.date
+LEFT JOIN s ON s.ticker = f.ticker AND s.date = f.date
+LEFT JOIN t ON t.ticker = f.ticker AND t.date = f.date
+ASOF LEFT JOIN q ON q.ticker = f.ticker AND f.date > q.date
+ASOF LEFT JOIN i ON date_trunc('month', f.date) - INTERVAL 2 MONTH >= i.date
+ASOF LEFT JOIN r ON date_trunc('month', f.date) - INTERVAL 2 MONTH >= r.date
+ASOF LEFT JOIN v ON f.date >= v.date
+ORDER BY f.ticker, f.date
+"""

@@ -7,7 +7,10 @@ pruning and predicate pushdown reach the Parquet scan and nothing is inferred.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickframe.schemas import LANDING_SCHEMAS
 
@@ -55,3 +58,20 @@ class Landing:
     @property
     def benchmark_dim(self) -> DataFrame:
         return self.table("benchmark_dim")
+
+
+# When each row of a table landed; tables without an entry are kept by hand.
+ARRIVAL = {"bar_feed": "fetched_at", "profile_responses": "fetched_at", "macro_observations": "loaded_at"}
+
+
+class LandingOn(Landing):
+    """The landing tables as they stood at the end of a day (UTC)."""
+
+    def __init__(self, spark: SparkSession, root: str, day: dt.date):
+        super().__init__(spark, root)
+        next_day = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        self.before = F.timestamp_seconds(F.lit(int(next_day.timestamp())))
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        return rows.where(F.col(ARRIVAL[name]) < self.before) if name in ARRIVAL else rows
