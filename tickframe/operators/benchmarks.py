@@ -114,8 +114,7 @@ def used_bars(clean: DataFrame, used: DataFrame, as_of=DEFAULT_AS_OF, months: in
     in_window = clean.where(
         (F.col("date") >= F.add_months(F.lit(as_of), -months)) & (F.col("date") <= F.lit(as_of))
     )
-    # Symbols in use are lookup symbols, so their number is bounded by the counted lookup.
-    symbols = F.broadcast(used.select(F.col("symbol").alias("ticker")).distinct())
+    symbols = used.select(F.col("symbol").alias("ticker")).distinct()
     return in_window.join(symbols, "ticker", "left_semi")
 
 
@@ -152,9 +151,7 @@ def etf_features_from(bars: DataFrame, assets: DataFrame, kinds=BENCHMARK_KINDS,
     """
     used = distinct_benchmarks(assets, kinds)
     per_symbol = price_features(used_bars(bars, used, as_of))
-    # At most one row per kind and lookup symbol.
-    kinds_of = F.broadcast(used.withColumnRenamed("symbol", "ticker"))
-    return per_symbol.join(kinds_of, "ticker").select("kind", "ticker", "date", *INDICATORS)
+    return per_symbol.join(used.withColumnRenamed("symbol", "ticker"), "ticker").select("kind", "ticker", "date", *INDICATORS)
 
 
 def etf_features(
