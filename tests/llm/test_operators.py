@@ -123,6 +123,15 @@ def test_repeated_passages(docs, texts):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_a_passage_takes_no_other_text_with_it(spark):
+    # Made-up texts. Hashes of the stretches before the passage agree in their first 24 bits.
+    passage = " Permission is granted to copy and share this text with all its notices."
+    befores = ["window garden light bridge garden green green house stone", "market letter window the green of market and window"]
+    rows = [(i, before + passage) for i, before in enumerate(befores)]
+    found = passage_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in found} == {0: befores[0] + passage, 1: befores[1]}
+
+
 def test_packing(docs, texts):
     from tokenizers import Tokenizer
 

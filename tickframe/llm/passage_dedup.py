@@ -12,7 +12,7 @@ stretch.
 2. Where stretches with one anchor differ, as at both ends of a copied passage, the strings in
    one copy of each stretch are compared one by one.
 
-Hashes of 64 bits stand for strings throughout.
+Hashes of 64 bits stand for stretches and strings throughout.
 """
 
 from __future__ import annotations
@@ -35,8 +35,8 @@ ANCHOR = 24
 REACH = LENGTH - ANCHOR + 1
 # Bytes hashed at a time, which bounds the memory for a very long text.
 CHUNK = 1 << 20
-# Of a stretch's key, the lower bits tell stretches with one anchor apart.
-STRETCH_BITS = 24
+# Anchors only bring stretches together, so a few equal ones cost some comparisons and no bytes.
+ANCHOR_BITS = 40
 
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,9 +66,9 @@ def _rolling(data: np.ndarray, *lengths: int) -> list[np.ndarray]:
     return out
 
 
-def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, first start, number of starts) of the stretches that make up a text."""
-    keys, firsts, counts = [], [], []
+def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, key, first start, number of starts) of the stretches that make up a text."""
+    anchors, keys, firsts, counts = [], [], [], []
     for at in range(0, len(text) - LENGTH + 1, CHUNK):
         data = np.frombuffer(text, np.uint8, min(CHUNK + LENGTH - 1, len(text) - at), at)
         short, full = _rolling(data, ANCHOR, LENGTH)
@@ -84,44 +84,44 @@ def stretches(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
             first, ends = np.repeat(first, parts) + REACH * nth, np.repeat(first + count, parts)
             count = np.minimum(REACH, ends - first)
-        own = _mixed(full[first] * _MIX + full[first + count - 1] + count.astype(np.uint64))
-        low = np.uint64(STRETCH_BITS)
-        keys.append((_mixed(anchor[first]) >> low << low) | (own >> np.uint64(64 - STRETCH_BITS)))
+        anchors.append(_mixed(anchor[first]) >> np.uint64(64 - ANCHOR_BITS))
+        keys.append(_mixed(full[first] * _MIX + full[first + count - 1] + count.astype(np.uint64)))
         firsts.append(first + at)
         counts.append(count)
     if not keys:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    return np.concatenate(anchors), np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
 
 
-def _settled(key: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(key, known) for the rows of one batch, where ``known`` rows have a key that an earlier document has too.
+def _settled(doc: np.ndarray, at: np.ndarray, *keys: np.ndarray) -> list[np.ndarray]:
+    """[known, *keys] for the rows of one batch, where ``known`` rows have keys that an earlier document has too.
 
     Nothing more is asked of known rows, so they get keys of their own. A key found in a third of
     all documents then brings a row or so per batch to its task, and not one per document.
     """
-    order = np.lexsort((doc, key))
-    ordered = key[order]
-    new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(order)]
+    order = np.lexsort((doc, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
     lowest = doc[order][new][np.cumsum(new) - 1]
     known = np.empty(len(order), bool)
     known[order] = doc[order] > lowest
-    return np.where(known, _mixed(doc.astype(np.uint64) * _MIX + at.astype(np.uint64)), key).view(np.int64), known
+    own = _mixed(doc.astype(np.uint64) * _MIX + at.astype(np.uint64))
+    return [known, *(np.where(known, own, k).view(np.int64) for k in keys)]
 
 
 def _filed(docs: DataFrame) -> DataFrame:
-    """(key, doc_id, at, n, known): all stretches."""
+    """(anchor, key, doc_id, at, n, known): all stretches."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [stretches(t or b"") for t in batch.column(1).to_pylist()]
-            key, at, n = (np.concatenate([f[i] for f in found]) if found else np.empty(0, np.int64) for i in range(3))
+            anchor, key, at, n = (np.concatenate(c) for c in zip(*found, stretches(b"")))
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
-            key, known = _settled(key.astype(np.uint64), doc, at)
-            columns = [key, doc, at.astype(np.int32), n.astype(np.int16), known]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc_id", "at", "n", "known"])
+            known, anchor, key = _settled(doc, at, anchor, key)
+            columns = [anchor, key, doc, at.astype(np.int32), n.astype(np.int16), known]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "key", "doc_id", "at", "n", "known"])
 
-    return docs.mapInArrow(scan, "key long, doc_id long, at int, n short, known boolean")
+    return docs.mapInArrow(scan, "anchor long, key long, doc_id long, at int, n short, known boolean")
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -151,7 +151,7 @@ def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 sizes.append(len(own))
             if sizes:
                 doc, at = np.repeat(batch.column(0).to_numpy(), sizes), np.concatenate(starts)
-                string, known = _settled(np.concatenate(hashes), doc, at)
+                known, string = _settled(doc, at, np.concatenate(hashes))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (string, doc, at, known)], ["string", "doc_id", "at", "known"])
 
     runs = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("at", "n")).alias("runs"))
@@ -161,11 +161,10 @@ def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """(doc_id, at, n): runs of starts whose LENGTH-byte strings also start in an earlier document."""
-    anchor = F.shiftright("key", STRETCH_BITS)
     together = Window.partitionBy("anchor")
     same = Window.partitionBy("anchor", "key")
     stretch = written(
-        _filed(docs).withColumn("anchor", anchor)
+        _filed(docs)
         .withColumns({"mixed": F.min("key").over(together) != F.max("key").over(together), "first": F.min("doc_id").over(same)})
         .select("doc_id", "at", "n", (F.col("known") | (F.col("doc_id") > F.col("first"))).alias("gone"), "mixed")
         .where("gone or mixed"),
