@@ -110,6 +110,25 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len(numbers) == 3000
 
 
+def test_phone_numbers_in_any_spelling():
+    # Made-up numbers; each line spells one number in several ways.
+    numbers = [["+1 212 555 0101", "+12125550101", "(212) 555-0101", "212-555-0101", "1-212-555-0101"], ["+15551234567", "+1 555 123 4567"],
+               ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "0044 20 7946 0958"], ["020 7946 0958", "(020) 7946 0958"],
+               ["06 12 34 56 78", "06.12.34.56.78"], ["+61 (2) 5550 1234", "+61255501234"]]
+    for spellings in numbers:
+        new = set()
+        for text in spellings:
+            assert private_data.entities_in(f"Call {text}.") == [(5, 5 + len(text), "phone")], text
+            changed = private_data.surrogate("phone", text, b"key")
+            assert re.sub(r"\d", "0", changed) == re.sub(r"\d", "0", text) and changed != text
+            new.add(private_data.canonical("phone", changed))
+        assert len(new) == 1 and new != {private_data.canonical("phone", spellings[0])}
+    for text in ("on 02.03.2024 10:15", "2024-01-02 03:04", "02/03/2024", "0.123456789", "1 234 567 890", "0012345678"):
+        assert private_data.entities_in(text) == [], text
+    both = [f"+1212{exchange}{i:04d}" for exchange in (444, 555) for i in range(3000)]
+    assert len({private_data.surrogate("phone", n, b"key") for n in both}) == len(both)
+
+
 def test_repeated_passages(docs, texts):
     first = {}
     for i, text in sorted(texts):

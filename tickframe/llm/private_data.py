@@ -31,10 +31,18 @@ HEX = "0123456789abcdef"
 PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mademoiselle|Señor|Señora|Señorita|Господин|Госпожа|Κύριος|Κυρία"
+# The country codes of one and two digits; all others have three. 0 leads numbers dialled inside an unnamed country.
+COUNTRY = re.compile(r"[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+PHONES = (
+    r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    # North America, then numbers with a leading 0 or 00. Dates have fewer digits.
+    r"(?<![\w+.,/-])(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w|[.,/-]\d)",
+    r"(?<![\w+.,/-])(?:\(0\d{1,5}\) ?|0\d{1,4}[ ./-])\d{1,8}(?:(?: \d{2,4}){1,4}|(?:-\d{2,4}){1,4}|(?:\.\d{2,4}){1,4})?(?!\w|[.,/:-]\d)",
+)
 PATTERNS = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]+(?=@[\w-]+(?:\.[\w-]+)+)"),
     "token": re.compile(r"""(?i)(?<=['"])[0-9a-z_-]{20,}(?=['"])"""),
-    "phone": re.compile(r"(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d)"),
+    "phone": re.compile("|".join(PHONES)),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
     "name": re.compile(rf"(?<=\b)(?:{TITLES})\.? ((?:[^\W\d_]+)(?: [^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+)?)"),
@@ -72,6 +80,26 @@ def luhn_digit(digits: str) -> int:
     return -total % 10
 
 
+def _phone(text: str, key: bytes) -> str:
+    """Another number of the same country, with the separators of ``text``.
+
+    A leading 0 stays one, and so does the exchange 555, which is reserved for fiction. Other
+    numbers are permuted until they have neither, so that the two sorts never meet.
+    """
+    number = canonical("phone", text)
+    code = COUNTRY.match(number)[0]
+    old = number[len(code):]
+    sort = lambda n: (n[:1] == "0", code == "1" and n[3:6] == "555")
+    keep = frozenset(range(3, 6)) if sort(old)[1] else frozenset()
+    new = _letters(old, key, "phone", keep)
+    while sort(new) != sort(old):
+        new = _letters(new, key, "phone", keep)
+    out = list(text)
+    for i, c in zip([i for i, c in enumerate(text) if c.isdigit()][-len(new):], new):
+        out[i] = c
+    return "".join(out)
+
+
 def surrogate(kind: str, text: str, key: bytes) -> str:
     """The replacement of an entity, in its own format."""
     if kind == "ip":
@@ -80,10 +108,8 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "card":  # issuer's first digit stays and the check digit is computed anew
         new = _letters(text, key, kind, frozenset((digits[0], digits[-1])))
         return new[: digits[-1]] + str(luhn_digit("".join(new[i] for i in digits[:-1]))) + new[digits[-1] + 1:]
-    if kind == "phone":  # the country code stays, and so does the exchange of numbers reserved for fiction
-        country = len(re.match(r"\+\d+", text)[0])
-        fiction = re.search(r"(?<!\d)555(?!\d)", text)
-        return _letters(text, key, kind, frozenset([*range(country), *(range(*fiction.span()) if fiction else ())]))
+    if kind == "phone":
+        return _phone(text, key)
     if kind == "name":
         return _letters(text, key, kind, frozenset(m.end() - 1 for m in re.finditer(r"\w+", text)))
     return _letters(text, key, kind)
@@ -91,7 +117,12 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
 
 def canonical(kind: str, text: str) -> str:
     """What two spellings of one entity have in common."""
-    return re.sub(r"\D", "", text) if kind in ("phone", "card") else text.lower()
+    if kind == "phone":  # country code and number; a 0 in brackets is dialled only inside the country
+        digits = "".join(str(int(c)) for c in re.sub(r"\D", "", text.replace("(0)", "")))
+        if text[0] == "+" or digits[0] == "0":
+            return digits.removeprefix("00")
+        return digits if len(digits) == 11 else "1" + digits
+    return re.sub(r"\D", "", text) if kind == "card" else text.lower()
 
 
 def entities_in(text: str) -> list[tuple[int, int, str]]:
@@ -105,6 +136,8 @@ def entities_in(text: str) -> list[tuple[int, int, str]]:
                 digits = canonical(kind, m[0])
                 if luhn_digit(digits[:-1]) != int(digits[-1]):
                     continue
+            if kind == "phone" and m[0][0] != "+" and sum(c.isdigit() for c in m[0]) < 9:
+                continue
             found.append((*m.span(m.re.groups), kind))
     found.sort(key=lambda x: (x[0], -x[1]))
     kept: list[tuple[int, int, str]] = []
