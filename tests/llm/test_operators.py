@@ -129,6 +129,21 @@ def test_phone_numbers_in_any_spelling():
     assert len({private_data.surrogate("phone", n, b"key") for n in both}) == len(both)
 
 
+def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
+    # Made-up people.
+    rows = [(1, "Smith wrote. Mr John Smith came; Mr Smith's dog, J. Smith and SMITH left. John stayed."), (2, "Mr J. Smith"), (3, "Prof. Dr. Anna Maria van der Berg-Lund met O'Brien."),
+            (4, "Dr O'Brien"), (5, "Smith without a title")]
+    told = "I told Mr Smith I would ask a Professor of Physics"
+    assert [told[a:b] for a, b, _ in private_data.entities_in(told)] == ["Smith"]
+    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    smith, john = found[1].text.split()[0], found[1].text.split()[3]
+    assert smith != "Smith" and john != "John" and smith[-1] == "h" and john[-1] == "n"
+    assert found[1].text == f"{smith} wrote. Mr {john} {smith} came; Mr {smith}'s dog, {john[0]}. {smith} and {smith.upper()} left. {john} stayed."
+    assert found[2].text == f"Mr {john[0]}. {smith}"
+    assert [e.kind for e in found[3].entities] == ["name"] and not re.search("Anna|Maria|Berg|Lund", found[3].text)
+    assert re.fullmatch(r"Dr [^O]'[^B]\w+n", found[4].text) and found[5].text == rows[4][1]
+
+
 def test_repeated_passages(docs, texts):
     first = {}
     for i, text in sorted(texts):

@@ -3,7 +3,9 @@
 E-mail addresses, phone numbers, payment cards, IPv4 addresses, access tokens and names after a
 title are found by pattern. Each is replaced by a surrogate of the same format: letters stay
 letters of their script and case, vowels stay vowels, digits stay digits, punctuation stays.
-A name keeps its title and last letter, which carry its gender.
+A name keeps its title and last letter, which carry its gender. Each part of a name has its own
+surrogate, whose first letter is that of the initial. Every mention of a part in the same document
+is replaced, also without a title.
 
 The surrogate comes from a keyed permutation of all values of that format. The same person or
 number therefore gets the same surrogate in every document, however it is punctuated or
@@ -14,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -31,6 +34,12 @@ HEX = "0123456789abcdef"
 PLACE = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
 
 TITLES = "Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mademoiselle|Señor|Señora|Señorita|Господин|Госпожа|Κύριος|Κυρία"
+UPPER = r"[^\W\d_a-zà-ÿа-яα-ω]"
+INITIALS = rf"(?:{UPPER}(?:\. ?| )(?={UPPER}))*"
+JOINED = rf"(?:['’-]{UPPER}[^\W\d_]+)*"
+PARTICLES = "(?:(?:de|del|della|der|den|di|da|du|la|le|van|von|zu|bin|al) )*"
+# Also ordinary words, so a capital letter must follow.
+DEGREES = rf"(?:Dr|Prof|Professor|Doctor)(?=\.? (?:(?:Dr|Prof)\.? )*{PARTICLES}{UPPER})"
 # The country codes of one and two digits; all others have three. 0 leads numbers dialled inside an unnamed country.
 COUNTRY = re.compile(r"[017]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 PHONES = (
@@ -45,7 +54,7 @@ PATTERNS = {
     "phone": re.compile("|".join(PHONES)),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
-    "name": re.compile(rf"(?<=\b)(?:{TITLES})\.? ((?:[^\W\d_]+)(?: [^\W\d_a-zà-ÿа-яα-ω][^\W\d_]+)?)"),
+    "name": re.compile(rf"\b(?:(?:{TITLES}|{DEGREES})\.? )+({INITIALS}[^\W\d_]+{JOINED}(?: {PARTICLES}{INITIALS}{UPPER}(?=['’]?[^\W\d_])[^\W\d_]*{JOINED}){{0,3}})"),
 }
 
 
@@ -80,6 +89,20 @@ def luhn_digit(digits: str) -> int:
     return -total % 10
 
 
+@lru_cache(maxsize=None)
+def _initials(key: bytes) -> dict[str, str]:
+    """The surrogate of each initial, which is always another letter."""
+    rings = [sorted(a, key=lambda c: blake2b(f"initial|{c}".encode(), key=key).digest()) for a in ALPHABETS]
+    return {c: ring[i - 1] for ring in rings for i, c in enumerate(ring)}
+
+
+def _name_part(part: str, key: bytes) -> str:
+    first = part[0].lower()
+    new = _initials(key).get(first, part[0])
+    rest = _letters(part, key, f"name {first}", frozenset((0, len(part) - 1)))[1:]
+    return (new.upper() if part[0].isupper() else new) + rest
+
+
 def _phone(text: str, key: bytes) -> str:
     """Another number of the same country, with the separators of ``text``.
 
@@ -111,7 +134,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     if kind == "phone":
         return _phone(text, key)
     if kind == "name":
-        return _letters(text, key, kind, frozenset(m.end() - 1 for m in re.finditer(r"\w+", text)))
+        return re.sub(r"\w+", lambda m: _name_part(m[0], key), text)
     return _letters(text, key, kind)
 
 
@@ -122,9 +145,20 @@ def canonical(kind: str, text: str) -> str:
         if text[0] == "+" or digits[0] == "0":
             return digits.removeprefix("00")
         return digits if len(digits) == 11 else "1" + digits
+    if kind == "name":
+        return " ".join(re.findall(r"\w+", text.lower()))
     return re.sub(r"\D", "", text) if kind == "card" else text.lower()
 
 
+def _mentions(text: str, names: list[str]) -> Iterator[re.Match[str]]:
+    """Where parts of the ``names`` stand in a text, with the initials before them."""
+    parts = {p for name in names for p in re.findall(r"\w+", name) if len(p) > 1 and p[0].isupper()}
+    if not parts:
+        return iter(())
+    known = "|".join(sorted({spelt for p in parts for spelt in (p, p.upper(), p.capitalize())}))
+    return re.finditer(rf"\b{INITIALS}(?:{known})\b(?:[ '’-]{INITIALS}(?:{known})\b)*", text)
+
+
 def entities_in(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the entities of a text, from left to right and without overlaps."""
     found = []
@@ -139,6 +173,8 @@ def entities_in(text: str) -> list[tuple[int, int, str]]:
             if kind == "phone" and m[0][0] != "+" and sum(c.isdigit() for c in m[0]) < 9:
                 continue
             found.append((*m.span(m.re.groups), kind))
+    names = [text[start:end] for start, end, kind in found if kind == "name"]
+    found += [(*m.span(), "name") for m in _mentions(text, names)]
     found.sort(key=lambda x: (x[0], -x[1]))
     kept: list[tuple[int, int, str]] = []
     for span in found:
