@@ -144,7 +144,11 @@ def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
     assert re.fullmatch(r"Dr [^O]'[^B]\w+n", found[4].text) and found[5].text == rows[4][1]
 
 
-def test_repeated_passages(docs, texts):
+@pytest.mark.parametrize("common", [passage_dedup.COMMON, 2])
+def test_repeated_passages(docs, texts, monkeypatch, common):
+    if common == 2:
+        monkeypatch.setattr(passage_dedup, "SAMPLE", 1)
+    monkeypatch.setattr(passage_dedup, "COMMON", common)
     first = {}
     for i, text in sorted(texts):
         data = (text or "").encode()
@@ -157,6 +161,14 @@ def test_repeated_passages(docs, texts):
         assert (r.n_bytes, r.n_removed, r.n_spans) == (len(data), len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_stretches_around_a_common_passage_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "SAMPLE", 1)
+    passage = " Permission is granted to copy and share this text with all its notices."
+    rows = [(i, (hashlib.sha256(b"%d" % i).hexdigest() + passage).encode()) for i in range(300)]
+    filed = passage_dedup._filed(spark.createDataFrame(rows, "doc_id long, text binary"))
+    assert filed.groupBy("anchor").count().agg(F.max("count")).first()[0] < 100
+
+
 def test_a_passage_takes_no_other_text_with_it(spark):
     # Made-up texts. Hashes of the stretches before the passage agree in their first 24 bits.
     passage = " Permission is granted to copy and share this text with all its notices."

@@ -37,6 +37,9 @@ REACH = LENGTH - ANCHOR + 1
 CHUNK = 1 << 20
 # Anchors only bring stretches together, so a few equal ones cost some comparisons and no bytes.
 ANCHOR_BITS = 40
+# One document in SAMPLE is searched for common anchors. One found COMMON times there has about
+# 100,000 stretches in all.
+SAMPLE, COMMON = 1000, 100
 
 _BASE, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 _BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -109,14 +112,34 @@ def _settled(doc: np.ndarray, at: np.ndarray, *keys: np.ndarray) -> list[np.ndar
     return [known, *(np.where(known, own, k).view(np.int64) for k in keys)]
 
 
+def _common_anchors(docs: DataFrame) -> np.ndarray:
+    """Anchors of so many stretches that one task should not get them all, found in a sample."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(stretches(text or b"")[0].view(np.int64))], ["anchor"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    found = sample.mapInArrow(scan, "anchor long").groupBy("anchor").count().where(F.col("count") >= COMMON)
+    return np.array([r.anchor for r in found.collect()], np.uint64)
+
+
 def _filed(docs: DataFrame) -> DataFrame:
-    """(anchor, key, doc_id, at, n, known): all stretches."""
+    """(anchor, key, doc_id, at, n, known): all stretches.
+
+    Those with a common anchor are filed under a part of their key instead, which spreads them
+    over all tasks. Equal stretches still meet there.
+    """
+    common = _common_anchors(docs)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [stretches(t or b"") for t in batch.column(1).to_pylist()]
             anchor, key, at, n = (np.concatenate(c) for c in zip(*found, stretches(b"")))
             doc = np.repeat(batch.column(0).to_numpy(), [len(f[0]) for f in found])
+            if len(common):
+                anchor = np.where(np.isin(anchor, common), key >> np.uint64(64 - ANCHOR_BITS), anchor)
             known, anchor, key = _settled(doc, at, anchor, key)
             columns = [anchor, key, doc, at.astype(np.int32), n.astype(np.int16), known]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "key", "doc_id", "at", "n", "known"])
@@ -161,11 +184,13 @@ def _strings(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def repeated_starts(docs: DataFrame) -> DataFrame:
     """(doc_id, at, n): runs of starts whose LENGTH-byte strings also start in an earlier document."""
+    # Stretches filed under their key have a common anchor, so others surely differ from them.
+    spread = F.col("anchor") == F.shiftrightunsigned("key", 64 - ANCHOR_BITS)
     together = Window.partitionBy("anchor")
     same = Window.partitionBy("anchor", "key")
     stretch = written(
         _filed(docs)
-        .withColumns({"mixed": F.min("key").over(together) != F.max("key").over(together), "first": F.min("doc_id").over(same)})
+        .withColumns({"mixed": spread | (F.min("key").over(together) != F.max("key").over(together)), "first": F.min("doc_id").over(same)})
         .select("doc_id", "at", "n", (F.col("known") | (F.col("doc_id") > F.col("first"))).alias("gone"), "mixed")
         .where("gone or mixed"),
         "repeated-stretches",
