@@ -50,4 +50,6 @@ def empty_tables(spark, tables, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("empty"))
     for name in ("documents", "benchmark", "pages"):
         spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{root}/{name}.parquet")
+    for name, schema in (("embeddings", "vec_id long, embedding array<float>, label int"), ("labels", "doc_id long, quality int, toxic int")):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
     return root

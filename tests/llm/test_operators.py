@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickframe.llm import (
-    decontamination, line_dedup, packing, passage_dedup, private_data, quality_rules, sharding, simhash_dedup, url_filter, warc,
+    decontamination, line_dedup, packing, passage_dedup, private_data, quality_model, quality_rules, sharding, simhash_dedup, token_alignment,
+    url_filter, vector_codes, warc,
 )
 from tickframe.llm.packing_plan import plan
 
@@ -22,7 +23,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 JOBS = [
     quality_rules.document_quality, warc.archived_pages, decontamination.benchmark_leaks, simhash_dedup.document_near_duplicates,
     url_filter.judged_pages, line_dedup.documents_without_repeated_lines, private_data.documents_without_private_data,
-    packing.packed_documents, passage_dedup.documents_without_repeated_passages, sharding.sharded_documents, corpus_pipeline.run,
+    packing.packed_documents, passage_dedup.documents_without_repeated_passages, sharding.sharded_documents, token_alignment.token_groups,
+    vector_codes.compressed_embeddings, quality_model.scored_documents, corpus_pipeline.run,
 ]
 
 

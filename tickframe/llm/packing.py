@@ -76,7 +76,8 @@ class WordTokenizer(dict):
         """Tokenises a new word; words with ``<`` may be special tokens and stay whole."""
         stem = word.rstrip(PUNCTUATION)
         letters = stem.decode("utf-8", "replace")
-        if not self.by_stem or b"<" in word or not letters[-1:].isalnum():
+        # Some capitals fold into a letter and an accent, which may join the signs behind it.
+        if not self.by_stem or b"<" in word or not letters[-1:].lower()[-1:].isalnum():
             found = self._encoded(word)
         elif len(stem) < len(word):
             found = self[stem] + self[word[len(stem):]]

@@ -8,8 +8,9 @@ filed together are joined and the differing bits are counted.
 
 Equal fingerprints are merged before any join, so a group of copies counts once. Blocks that
 hold more than ``MAX_BLOCK`` different fingerprints are not joined pairwise: their members are
-filed under every value one bit away. Two fingerprints at most two bits apart meet there, and
-no value collects more than 65 fingerprints.
+filed under values near them, where no more than 65 fingerprints meet. For two bits these are
+all values one bit away. For one bit, only fingerprints with an odd number of set bits go to
+their neighbours, so that just fingerprints one bit apart share a value.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import component_labels
@@ -85,17 +86,27 @@ def _links(prints: DataFrame, max_bits: int) -> DataFrame:
     few = met.where(F.col("n") <= MAX_BLOCK).drop("n")
     pairs = few.alias("x").join(few.alias("y"), (F.col("x.choice") == F.col("y.choice")) & (F.col("x.block") == F.col("y.block"))
                                 & (F.col("x.bits") < F.col("y.bits")) & near)
-    # Every value one bit away, and the fingerprint itself: within two bits, two of them share one.
-    flips = F.array(*[F.lit(_signed(m)) for m in [0, *(1 << k for k in range(64))]])
     crowded = met.where(F.col("n") > MAX_BLOCK).select("bits", "node").distinct()
+    # Two fingerprints within two bits share a value at most one bit away from each.
+    flips = F.array(*[F.lit(_signed(m)) for m in [0, *(1 << k for k in range(64))]])
+    around = F.explode(F.transform(flips, lambda m: F.col("bits").bitwiseXOR(m))).alias("value")
+    if max_bits == 1:
+        return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(_one_bit_apart(crowded, around))
     meetings = (
-        crowded.select("node", F.explode(F.transform(flips, lambda m: F.col("bits").bitwiseXOR(m))).alias("value"))
+        crowded.select("node", around)
         .groupBy("value").agg(F.collect_set("node").alias("nodes")).where(F.size("nodes") > 1)
         .select(F.array_min("nodes").alias("a"), F.explode("nodes").alias("b"))
     )
     return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).union(meetings)
 
 
+def _one_bit_apart(crowded: DataFrame, around: Column) -> DataFrame:
+    """Links between fingerprints that differ in one bit; one of the two has an odd number of set bits."""
+    odd = F.bit_count("bits") % 2 == 1
+    neighbours = crowded.where(odd).select(F.col("node").alias("a"), around)
+    return neighbours.join(crowded.where(~odd).select(F.col("node").alias("b"), F.col("bits").alias("value")), "value").select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, bits, component_id) for every row of ``docs``.
 
