@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import duck
+from sql_rows import duck
 from tickframe.operators.bars import CLEAN_BARS_SQL
 from tickframe.plans import market
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_rows import assert_same_rows, duck
 from tickframe.operators import bars, benchmarks, macro, profiles, quality
 from tickframe.plans import market as J
 

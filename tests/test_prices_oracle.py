@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_rows import assert_same_rows, duck
 from tickframe.operators.bars import CLEAN_PRICES_SQL, SCAN_WATCHLIST_BARS_SQL
 from tickframe.plans import market
 from tickframe.schemas import INDICATORS, OHLCV

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_rows import assert_same_rows, duck
 from tickframe.operators import research as R
 from tickframe.plans import market, research
 from tickframe.schemas import BAR_FEED, STORED_PRICES

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from sql_rows import assert_same_rows, duck
 from tickframe.plans import store as S
 from tickframe.schemas import PRICES
 from tickframe.sources.landing import Landing

@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, duck
+from sql_rows import assert_same_rows, duck
 from tickframe.operators.bars import CLEAN_BARS_SQL
 from tickframe.plans import market
 from tickframe.schemas import FEATURES, TARGETS, versioned

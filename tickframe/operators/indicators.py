@@ -14,7 +14,7 @@ volume of the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickframe.functions.columns import (
@@ -27,9 +27,23 @@ from tickframe.functions.columns import (
 )
 from tickframe.schemas import INDICATORS, OHLCV
 
+RSI_BARS = 14
 
-def with_indicators(bars: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:
-    """Adds the twelve indicators to bars; keeps every bar, complete or not."""
+
+def rsi(change: Column, w: WindowSpec, bars: int) -> Column:
+    """Share of gains in the movement of the last ``bars`` one-bar changes, in percent, from simple means.
+
+    Null without a full frame of changes, and where the price did not move at all.
+    """
+    gain, loss = (full_frame(F.avg, clip_positive(side), w, bars) for side in (change, -change))
+    return F.lit(100.0) * F.try_divide(gain, gain + loss)
+
+
+def with_indicators(bars: DataFrame, keys: tuple[str, ...] = ("ticker",), rsi_bars: int = RSI_BARS) -> DataFrame:
+    """Adds the twelve indicators to bars; keeps every bar, complete or not.
+
+    ``rsi_bars`` is the number of changes behind ``rsi_14``, which keeps its name.
+    """
     w = series_window(*keys)
     close = F.col("close")
     prev_close = F.lag(close, 1).over(w)
@@ -44,12 +58,10 @@ def with_indicators(bars: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Dat
         prev_close.alias("close_lag_1"),
         F.lag(close, 2).over(w).alias("close_lag_2"),
     )
-    change = F.col("_change")
     second = first.select(
         "*",
         full_frame(F.stddev_samp, F.col("return"), w, 10).alias("volatility"),
-        full_frame(F.avg, clip_positive(change), w, 14).alias("_gain"),
-        full_frame(F.avg, clip_positive(-change), w, 14).alias("_loss"),
+        rsi(F.col("_change"), w, rsi_bars).alias("rsi_14"),
     )
     ma20, sd20 = F.col("ma20"), F.col("_sd20")
     bands = second.withColumns(
@@ -58,15 +70,13 @@ def with_indicators(bars: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Dat
             "bb_lower": ma20 - F.lit(2.0) * sd20,
         }
     )
-    gain, loss = F.col("_gain"), F.col("_loss")
     done = bands.withColumns(
         {
             "bb_position": F.try_divide(close - F.col("bb_lower"), F.col("bb_upper") - F.col("bb_lower")),
             "ma20_diff": close - ma20,
-            "rsi_14": F.lit(100.0) * F.try_divide(gain, gain + loss),
         }
     )
-    return done.drop("_sd20", "_change", "_gain", "_loss")
+    return done.drop("_sd20", "_change")
 
 
 def complete_indicator_rows(bars: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:

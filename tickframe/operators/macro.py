@@ -29,7 +29,7 @@ VIX_MONTHS = 60
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
-def _readable_date():
+def readable_date():
     text = F.col("obs_date")
     return F.when(text.rlike(_ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
 
@@ -39,7 +39,7 @@ def parse_macro_series(observations: DataFrame) -> DataFrame:
     return (
         observations.select(
             "series_id",
-            _readable_date().alias("date"),
+            readable_date().alias("date"),
             trim_space("value").alias("value_text"),
             "loaded_at",
         )
@@ -55,7 +55,7 @@ def parse_macro_series(observations: DataFrame) -> DataFrame:
 
 def macro_date_rejects(observations: DataFrame) -> DataFrame:
     """Observations whose date is not a real ``YYYY-MM-DD`` date: the quarantine."""
-    return observations.where(_readable_date().isNull())
+    return observations.where(readable_date().isNull())
 
 
 def latest_vintage(parsed: DataFrame, series_id: str) -> DataFrame:

@@ -105,7 +105,7 @@ def refresh(
         .unionByName(B.range_request(index, index_start, after))
     )
     lo, hi = min(start, bench_start, index_start), max(end, after)
-    staged, parsed = _together(
+    staged, parsed = together(
         lambda: store.write_snapshot("_run_bars", B.requested_bars(land.bar_feed, requests, lo, hi)),
         lambda: store.write_snapshot("_run_profiles", P.parse_profiles(land.profile_responses)),
     )
@@ -126,7 +126,7 @@ def refresh(
             "ingest_rejects", Q.ingest_rejects(watchlist, land.bar_feed, land.profile_responses, parsed)
         ),
     ]
-    _together(
+    together(
         lambda: put("prices", run_bars()),
         lambda: put("features", I.price_features(run_bars())),
         lambda: put("targets", I.forward_targets(run_bars())),
@@ -137,7 +137,7 @@ def refresh(
     )
 
     assets = store.read("assets", ASSETS)
-    _together(
+    together(
         *[
             (lambda k=kind: put(f"{k}_prices", BM.benchmark_prices_from(staged, assets, k, as_of)))
             for kind in BENCHMARK_KINDS
@@ -149,7 +149,7 @@ def refresh(
     )
 
 
-def _together(*writes):
+def together(*writes):
     """Runs independent writes as concurrent Spark jobs; returns their results, raises the first failure.
 
     Each write is its own Spark job; submitting them from a few threads lets

@@ -14,6 +14,7 @@ from tickframe.operators import indicators as I
 from tickframe.operators import macro as M
 from tickframe.operators import point_in_time as PT
 from tickframe.operators import profiles as P
+from tickframe.operators import replay as RP
 from tickframe.operators import research as R
 from tickframe.operators import risk
 from tickframe.plans import market
@@ -77,6 +78,13 @@ def point_in_time_dataset(spark: SparkSession, root: str, out: str | None = None
     return dataset
 
 
+def rsi_window_search(
+    spark: SparkSession, root: str, windows: tuple[int, ...] = RP.RSI_WINDOWS, buy_below: float = RP.BUY_BELOW, sell_above: float = RP.SELL_ABOVE
+) -> DataFrame:
+    """The buy-low, sell-high rule replayed with every RSI window, to choose one."""
+    return RP.rsi_window_results(market.watchlist_bars(spark, root), windows, buy_below, sell_above)
+
+
 # Reference SQL (DuckDB dialect) over the landing tables.
 _STOCKS = f"""
 bars AS ({B.WATCHLIST_BARS_SQL}), {I.INDICATOR_CTES},

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.schemas import LANDING_SCHEMAS
@@ -64,14 +64,22 @@ class Landing:
 ARRIVAL = {"bar_feed": "fetched_at", "profile_responses": "fetched_at", "macro_observations": "loaded_at"}
 
 
+def _end_of(day: dt.date) -> Column:
+    next_day = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return F.timestamp_seconds(F.lit(int(next_day.timestamp())))
+
+
 class LandingOn(Landing):
-    """The landing tables as they stood at the end of a day (UTC)."""
+    """The landing tables as they stood at the end of a day (UTC); ``after`` leaves out what an earlier day ended with."""
 
-    def __init__(self, spark: SparkSession, root: str, day: dt.date):
+    def __init__(self, spark: SparkSession, root: str, day: dt.date, after: dt.date | None = None):
         super().__init__(spark, root)
-        next_day = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        self.before = F.timestamp_seconds(F.lit(int(next_day.timestamp())))
+        self.day, self.after = day, after
 
     def table(self, name: str) -> DataFrame:
         rows = super().table(name)
-        return rows.where(F.col(ARRIVAL[name]) < self.before) if name in ARRIVAL else rows
+        if name not in ARRIVAL:
+            return rows
+        arrival = F.col(ARRIVAL[name])
+        rows = rows.where(arrival < _end_of(self.day))
+        return rows if self.after is None else rows.where(arrival >= _end_of(self.after))

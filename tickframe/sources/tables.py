@@ -7,7 +7,8 @@ folder. Readers only see folders that have a commit record, so a write that
 stopped part-way is invisible and a rerun simply writes again. A ``snapshot``
 commit holds the whole table and hides every earlier commit; an ``append``
 commit adds rows; a ``replace`` commit holds the rows of one date span and
-hides that span in earlier commits.
+hides that span in earlier commits; a ``change`` commit holds corrected rows and
+the keys of removed ones, and hides those keys in earlier commits.
 
 Appends check the table key before writing. ``on_conflict="error"`` writes
 nothing when a batch key is null, repeated, or already stored;
@@ -24,14 +25,18 @@ import threading
 import time
 import uuid
 from functools import reduce
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.session import fresh_dir
 
+# Change commits that readers put together before a table is written anew.
+MAX_CHANGES = 8
+
 
 def _replace_span(folder: str) -> tuple[dt.date, dt.date] | None:
     """The date span a ``replace`` commit covers, read from its folder name."""
@@ -41,6 +46,42 @@ def _replace_span(folder: str) -> tuple[dt.date, dt.date] | None:
     return None
 
 
+def _changed_key(folder: str) -> list[str] | None:
+    """The key columns of a ``change`` commit, read from its folder name."""
+    parts = folder.rsplit("/", 1)[1].split("-")
+    return parts[2].split(".") if parts[1] == "change" else None
+
+
+def changes(fresh: DataFrame, stored: DataFrame, key: list[str], removing: bool = True) -> DataFrame:
+    """The rows of ``fresh`` that are not in ``stored``, and the keys only ``stored`` has.
+
+    Besides the columns of ``fresh`` there are ``_gone`` for removed keys, ``_new`` for added
+    ones and ``_differs`` where a value differs visibly: doubles by more than 1e-6, others at
+    all. With ``removing=False`` stored rows without a fresh one stay.
+    """
+    values = [f for f in fresh.schema.fields if f.name not in key]
+    pack = F.struct(*[f.name for f in values])
+    both = fresh.select(*key, pack.alias("_fresh")).join(
+        stored.select(*key, pack.alias("_stored")), key, "full" if removing else "left")
+
+    def differs(f: T.StructField) -> Column:
+        new, old = F.col("_fresh")[f.name], F.col("_stored")[f.name]
+        if isinstance(f.dataType, T.DoubleType):
+            return F.coalesce(F.abs(new - old) > 1e-6, new.isNull() != old.isNull())
+        return ~new.eqNullSafe(old)
+
+    gone, new = F.col("_fresh").isNull(), F.col("_stored").isNull()
+    return both.where(~F.col("_fresh").eqNullSafe(F.col("_stored"))).select(
+        *key, *[F.col("_fresh")[f.name].alias(f.name) for f in values], gone.alias("_gone"), new.alias("_new"),
+        (~gone & ~new & reduce(lambda a, b: a | b, map(differs, values))).alias("_differs"))
+
+
+def with_changes(rows: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` after ``changed``, as :func:`changes` gives it, is applied."""
+    kept = rows.join(changed.select(*key), key, "left_anti")
+    return kept.select(rows.columns).unionByName(changed.where(~F.col("_gone")).select(rows.columns))
+
+
 class KeyConflictError(ValueError):
     """A strict append found a null, repeated or already stored key; nothing was written."""
 
@@ -91,46 +132,46 @@ class TableStore:
     def read(self, table: str, schema: T.StructType | str) -> DataFrame:
         """The committed rows of a table; an absent table reads as empty.
 
-        A ``replace`` commit hides the rows of earlier commits whose date lies
-        in its span. Commits between two replace commits share the same hidden
-        spans, so they are read as one scan with date filters that Parquet can
-        use to skip row groups.
+        Successive appends are read as one scan. A ``replace`` commit hides the rows of
+        earlier commits whose date lies in its span, by date filters that Parquet can use to
+        skip row groups; a ``change`` commit hides the rows of earlier commits that share a key.
         """
-        commits = self._commits(table)
-        if not commits:
-            return self.spark.createDataFrame([], schema)
-        spans = [_replace_span(folder) for folder in commits]
-        groups: list[tuple[list[str], list[tuple[dt.date, dt.date]]]] = []
-        for i, folder in enumerate(commits):
-            hidden = [span for span in spans[i + 1:] if span is not None]
-            if groups and groups[-1][1] == hidden:
-                groups[-1][0].append(folder)
-            else:
-                groups.append(([folder], hidden))
-        parts = []
-        for folders, hidden in groups:
+        rows = self.spark.createDataFrame([], schema) if not self._commits(table) else None
+        for special, folders in groupby(self._commits(table), lambda f: f if _replace_span(f) or _changed_key(f) else None):
+            span, key = special and _replace_span(special), special and _changed_key(special)
             part = self.spark.read.schema(schema).parquet(*folders)
-            for lo, hi in hidden:
-                part = part.where(~F.col("date").between(F.lit(lo), F.lit(hi)) | F.col("date").isNull())
-            parts.append(part)
-        return reduce(lambda a, b: a.unionByName(b), parts)
+            if span and rows is not None:
+                rows = rows.where(~F.col("date").between(*map(F.lit, span)) | F.col("date").isNull())
+            if key:
+                changed = self.spark.read.schema(part.schema.add("_gone", "boolean")).parquet(special)
+                part = with_changes(rows if rows is not None else part.limit(0), changed, key)
+            rows = part if rows is None or key else rows.unionByName(part)
+        return rows
 
     # ------------------------------------------------------------ writes
 
     def _write(self, table: str, kind: str, df: DataFrame, mirror_csv: bool = False) -> str:
         """Writes the rows, then their CSV mirror, then the record that makes both count."""
+        name, folder = self._write_data(table, kind, df)
+        if mirror_csv:
+            rows = self.spark.read.schema(df.schema).parquet(folder)
+            rows.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
+        self._record(table, name)
+        return folder
+
+    def _write_data(self, table: str, kind: str, df: DataFrame) -> tuple[str, str]:
+        """Writes rows that count only once their commit is recorded; returns its name and folder."""
         self._commit_names(table)
         name = f"{time.time_ns():020d}-{kind}-{uuid.uuid4().hex[:8]}"
         folder = f"{self.table_dir(table)}/data/{name}"
         df.write.mode("errorifexists").parquet(folder)
-        if mirror_csv:
-            rows = self.spark.read.schema(df.schema).parquet(folder)
-            rows.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
+        return name, folder
+
+    def _record(self, table: str, name: str) -> None:
         record = self.spark.createDataFrame([(name,)], "commit string").coalesce(1)
         record.write.mode("errorifexists").json(f"{self.table_dir(table)}/commits/{name}")
         with self._lock:
             self._known[table] = sorted(set(self._known[table]) | {name})
-        return folder
 
     def write_snapshot(self, table: str, df: DataFrame) -> DataFrame:
         """Replaces the whole table by ``df``; returns the written rows, read back."""
@@ -212,6 +253,23 @@ class TableStore:
             self.write_snapshot(table, kept.unionByName(batch))
         return self.read(table, batch.schema)
 
+    def revise(self, table: str, changed: DataFrame, key: list[str]) -> dict[str, int]:
+        """Applies ``changed``, as :func:`changes` gives it, in one commit.
+
+        Returns how many rows were added, changed and removed, counted on the written rows so
+        that a repeated task counts once. Without any row there is no commit. After
+        ``MAX_CHANGES`` such commits the table is written anew as one snapshot.
+        """
+        name, folder = self._write_data(table, f"change-{'.'.join(key)}", changed)
+        counts = {"added": F.col("_new"), "changed": F.col("_differs"), "removed": F.col("_gone")}
+        found = self.spark.read.schema(changed.schema).parquet(folder).agg(
+            F.count(F.lit(1)).alias("rows"), *[F.count_if(flag).alias(name) for name, flag in counts.items()]).first().asDict()
+        if found.pop("rows"):
+            self._record(table, name)
+        if sum(_changed_key(f) is not None for f in self._commits(table)) > MAX_CHANGES:
+            self.write_snapshot(table, self.read(table, changed.drop("_gone", "_new", "_differs").schema))
+        return found
+
     def create_tables(self, tables: dict[str, T.StructType]) -> list[str]:
         """Creates each named table as an empty typed snapshot if it has no commit yet.
 
