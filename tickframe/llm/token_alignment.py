@@ -36,10 +36,10 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPACE_MARK = "▁"
 # Words, and windows, that a worker remembers before it starts to forget old ones.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 LONGEST_WORD = 60
 # Bytes of text that a worker aligns at once.
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 2_000_000
 # Large odd numbers that spread ids over 64 bits.
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
