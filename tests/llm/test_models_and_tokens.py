@@ -126,8 +126,8 @@ def test_quality_scores_of_held_out_texts(spark, tmp_path):
 
 
 def test_scores_without_any_label_are_even(spark, empty_tables):
-    examples = spark.read.parquet(f"{empty_tables}/documents.parquet").selectExpr("text", "1 as label")
-    weights = quality_model.trained_weights(examples)
+    docs = spark.read.parquet(f"{empty_tables}/documents.parquet")
+    weights = quality_model.trained_weights(docs, docs.selectExpr("doc_id", "1 as label"))
     assert [r.score for r in quality_model.scored(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), weights).collect()] == [0.5]
 
 

@@ -91,17 +91,16 @@ class Learner:
         self.n[at] += slope**2
 
 
-def trained_weights(examples: DataFrame, most: int = MAX_TRAINING_TEXTS, epochs: int = EPOCHS) -> np.ndarray:
-    """Weights learnt from ``examples`` with columns ``text`` and ``label`` (1 good, 0 bad).
+def trained_weights(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_TEXTS, epochs: int = EPOCHS) -> np.ndarray:
+    """Weights learnt from the texts of ``docs`` and their ``labels`` (doc_id and label: 1 good, 0 bad).
 
-    At most ``most`` different examples are used, chosen by a hash of text and label, and read
-    ``epochs`` times. Copies of an example count once and rows without a label not at all.
-    Without any example all weights are zero.
+    At most ``most`` labels are used, chosen by a hash of their id, so that no other text is
+    moved. Each text is read ``epochs`` times. Rows without a label are left out, and of rows
+    with one doc_id only one counts. Without any example all weights are zero.
     """
-    known = examples.where("label is not null").select(F.col("text").cast("binary").alias("text"), F.col("label").cast("int").alias("label"))
-    hashed = known.withColumn("at", F.xxhash64("text", "label"))
-    last = hashed.select("at").distinct().orderBy("at").limit(most).agg(F.max("at")).first()[0]
-    sample = written(hashed.where(F.col("at") <= F.lit(last)).dropDuplicates(["at"]), "training-texts")
+    chosen = labels.where("label is not null").select("doc_id", F.col("label").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most)
+    examples = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    sample = written(examples.select("text", "label"), "training-texts")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner = Learner()
@@ -113,7 +112,7 @@ def trained_weights(examples: DataFrame, most: int = MAX_TRAINING_TEXTS, epochs:
         yield pa.RecordBatch.from_arrays([pa.array([learner.weights().astype("<f4").tobytes()])], ["weights"])
 
     passes = sample.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
-    stream = passes.repartition(1).sortWithinPartitions("epoch", F.xxhash64("at", "epoch")).select("text", "label")
+    stream = passes.repartition(1).sortWithinPartitions("epoch", F.xxhash64("text", "epoch")).select("text", "label")
     found = stream.mapInArrow(fit, "weights binary").first()
     return np.frombuffer(found[0], "<f4") if found else np.zeros(WEIGHTS + 1, "<f4")
 
@@ -144,5 +143,5 @@ def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The quality score of every document, learnt from the labels of four documents in five."""
     docs = read_table(spark, tables, "documents")
     labels = read_table(spark, tables, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    weights = trained_weights(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = trained_weights(docs, labels)
     return scored(docs, weights).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
