@@ -104,7 +104,7 @@ def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up personal data.
     rows = [(1, "Call +1 (212) 555-0101 or +1 212 555 0101."), (2, "Mr John Smith, john.smith@a.example.com, 10.0.0.7"),
             (3, "card 4111 1111 1111 1111 and 4111111111111111"), (4, "Order 1234567890123456, version 1.2.3"), (5, None)]
-    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
     assert len({e.surrogate for e in found[1].entities}) == 1 and len({e.surrogate for e in found[3].entities}) == 1
     assert [e.kind for e in found[2].entities] == ["name", "email", "ip"] and "Smith" not in found[2].text
     assert found[4].text == rows[3][1] and found[5].text is None
@@ -112,6 +112,14 @@ def test_surrogates_are_distinct_and_consistent(spark):
     assert len(numbers) == 3000
 
 
+def test_spellings_of_an_address_and_words_after_a_title(spark):
+    # Made-up addresses and sentences.
+    rows = [(1, "10.0.0.1 and 10.0.0.01"), (2, "Miss the bus"), (3, "Frau und Mann")]
+    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert len({(e.original, e.surrogate) for e in found[1].entities}) == 1 and "10.0.0" not in found[1].text
+    assert (found[2].text, found[3].text) == (rows[1][1], rows[2][1])
+
+
 def test_phone_numbers_in_any_spelling():
     # Made-up numbers; each line spells one number in several ways.
     numbers = [["+1 212 555 0101", "+12125550101", "(212) 555-0101", "212-555-0101", "1-212-555-0101"], ["+15551234567", "+1 555 123 4567"],
@@ -137,7 +145,7 @@ def test_every_mention_of_a_name_gets_the_same_surrogate(spark):
             (4, "Dr O'Brien"), (5, "Smith without a title")]
     told = "I told Mr Smith I would ask a Professor of Physics"
     assert [told[a:b] for a, b, _ in private_data.entities_in(told)] == ["Smith"]
-    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = {r.doc_id: r for r in private_data.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
     smith, john = found[1].text.split()[0], found[1].text.split()[3]
     assert smith != "Smith" and john != "John" and smith[-1] == "h" and john[-1] == "n"
     assert found[1].text == f"{smith} wrote. Mr {john} {smith} came; Mr {smith}'s dog, {john[0]}. {smith} and {smith.upper()} left. {john} stayed."

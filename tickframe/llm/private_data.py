@@ -14,10 +14,12 @@ capitalised, and two different ones never share one. Every run checks this over
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import blake2b
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from tickframe.llm.tables import read_table, written
 
 ROUNDS = 6
-DEFAULT_KEY = "replace this key"
+# Environment variable with the secret behind all surrogates.
+KEY_VARIABLE = "SURROGATE_KEY"
 
 # Letters that may stand for each other: vowels and consonants of three scripts, and digits.
 ALPHABETS = ("aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ", "0123456789")
@@ -54,7 +57,7 @@ PATTERNS = {
     "phone": re.compile("|".join(PHONES)),
     "card": re.compile(r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"),
-    "name": re.compile(rf"\b(?:(?:{TITLES}|{DEGREES})\.? )+({INITIALS}[^\W\d_]+{JOINED}(?: {PARTICLES}{INITIALS}{UPPER}(?=['’]?[^\W\d_])[^\W\d_]*{JOINED}){{0,3}})"),
+    "name": re.compile(rf"\b(?:(?:{TITLES}|{DEGREES})\.? )+({INITIALS}{UPPER}[^\W\d_]*{JOINED}(?: {PARTICLES}{INITIALS}{UPPER}(?=['’]?[^\W\d_])[^\W\d_]*{JOINED}){{0,3}})"),
 }
 
 
@@ -147,6 +150,8 @@ def canonical(kind: str, text: str) -> str:
         return digits if len(digits) == 11 else "1" + digits
     if kind == "name":
         return " ".join(re.findall(r"\w+", text.lower()))
+    if kind == "ip":  # 10.0.0.01 is 10.0.0.1
+        return ".".join(str(int(part)) for part in text.split("."))
     return re.sub(r"\D", "", text) if kind == "card" else text.lower()
 
 
@@ -183,7 +188,7 @@ def entities_in(text: str) -> list[tuple[int, int, str]]:
     return kept
 
 
-def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
+def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """(doc_id, text, entities): every text with its personal data replaced.
 
     ``entities`` lists kind, surrogate and a keyed digest of the original. Texts without
@@ -221,6 +226,10 @@ def with_surrogates(docs: DataFrame, key: str = DEFAULT_KEY) -> DataFrame:
 
 
 def documents_without_private_data(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with surrogates in place of personal data, and the number of replacements."""
-    found = with_surrogates(read_table(spark, tables, "documents"))
+    """All documents with surrogates in place of personal data, and the number of replacements.
+
+    The key comes from ``$SURROGATE_KEY``. Without it a new one is drawn for this run, so that
+    its surrogates can neither be traced back nor compared with those of other runs.
+    """
+    found = with_surrogates(read_table(spark, tables, "documents"), os.environ.get(KEY_VARIABLE) or token_hex(32))
     return found.select("doc_id", F.size("entities").cast("long").alias("n_entities"), "text")
