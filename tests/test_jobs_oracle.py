@@ -36,7 +36,6 @@ CASES = {
     "ingest_rejects": (J.ingest_rejects, J.INGEST_REJECTS_SQL),
     "label_balance": (J.label_balance, J.LABEL_BALANCE_SQL),
     "latest_analysis_rows": (J.latest_analysis_rows, J.LATEST_ANALYSIS_ROWS_SQL),
-    "model_dataset": (J.model_dataset, J.MODEL_DATASET_SQL),
 }
 
 

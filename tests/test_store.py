@@ -15,7 +15,6 @@ from tickframe.sources.tables import KeyConflictError, TableStore
 
 CASES = {
     "append_prices_skip": (S.append_prices_skip, S.APPEND_PRICES_SKIP_SQL),
-    "append_prices_strict": (S.append_prices_strict, S.APPEND_PRICES_STRICT_SQL),
     "upsert_prices": (S.upsert_prices, S.UPSERT_PRICES_SQL),
     "incremental_features": (S.incremental_features, S.INCREMENTAL_FEATURES_SQL),
     "incremental_targets": (S.incremental_targets, S.INCREMENTAL_TARGETS_SQL),
@@ -33,6 +32,14 @@ def test_store_job_matches_reference_sql(spark, request, folder_name, name):
     assert_same_rows(got, want.fetchall())
 
 
+def test_strict_append_of_stored_bars_fails_and_leaves_the_store(spark, sf01):
+    land = Landing(spark, sf01)
+    store = S.seeded_store(spark, land)
+    with pytest.raises(KeyConflictError):
+        S.append_prices_strict(store, land)
+    assert_same_rows(store.read("prices", PRICES), duck(sf01).execute(S.APPEND_PRICES_STRICT_SQL).fetchall())
+
+
 def _rows(spark, data):
     return spark.createDataFrame(data, PRICES)
 

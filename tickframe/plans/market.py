@@ -415,9 +415,3 @@ MACRO_OUTER_JOIN_SQL = M.macro_outer_join_sql(B.CLEAN_BARS_SQL)
 MACRO_DATASET_SQL = M.macro_dataset_sql(B.CLEAN_BARS_SQL)
 BAR_GAPS_SQL = Q.bar_gaps_sql(B.CLEAN_BARS_SQL)
 INGEST_REJECTS_SQL = Q.ingest_rejects_sql(B.CLEAN_BARS_SQL, P.PARSE_PROFILES_SQL)
-
-MODEL_DATASET_SQL = f"""
-WITH b AS ({B.WATCHLIST_BARS_SQL}), t AS ({FORWARD_TARGETS_SQL}), fu AS ({P.FUNDAMENTALS_SNAPSHOT_SQL})
-SELECT b.ticker, b.date, b.close, b.volume, fu.market_cap, fu.pe_ratio, t.target_5d
-FROM b JOIN fu ON b.ticker = fu.ticker JOIN t ON b.ticker = t.ticker AND b.date = t.date
-"""

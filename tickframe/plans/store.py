@@ -17,7 +17,7 @@ from tickframe.operators import indicators as I
 from tickframe.schemas import OHLCV, PRICES
 from tickframe.session import fresh_dir
 from tickframe.sources.landing import Landing
-from tickframe.sources.tables import KeyConflictError, TableStore
+from tickframe.sources.tables import TableStore
 
 PRICE_KEY = ["ticker", "date"]
 # Number of commits a prices refresh is split into (by ticker hash), each whole or absent.
@@ -66,14 +66,12 @@ def append_prices_skip(spark: SparkSession, root: str) -> DataFrame:
     return store.read("prices", PRICES)
 
 
-def append_prices_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the run's bars all or nothing; on a key conflict the store is left as it was."""
-    land = Landing(spark, root)
-    store = seeded_store(spark, land)
-    try:
-        store.append("prices", run_batch(land), PRICE_KEY, "error", mirror_csv=True)
-    except KeyConflictError:
-        pass
+def append_prices_strict(store: TableStore, land: Landing) -> DataFrame:
+    """Appends the run's bars all or nothing; returns the store.
+
+    Raises ``KeyConflictError`` and writes nothing when a key is null, repeated or stored already.
+    """
+    store.append("prices", run_batch(land), PRICE_KEY, "error", mirror_csv=True)
     return store.read("prices", PRICES)
 
 
@@ -90,17 +88,25 @@ def resume_refresh(store: TableStore, land: Landing) -> DataFrame:
     return store.read("prices", PRICES)
 
 
-def incremental_features(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the indicators of bars after each stored ticker's last day; returns what was added."""
+def incremental_features(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Appends the indicators of bars after each stored ticker's last day; returns what was added.
+
+    Rows go to the table ``features`` in ``store_folder``, where keys already stored are
+    skipped; without one a new store is made.
+    """
     land = Landing(spark, root)
-    store = TableStore(spark, fresh_dir(spark, "incremental-features"))
+    store = TableStore(spark, store_folder or fresh_dir(spark, "incremental-features"))
     return store.append("features", INC.incremental_features(stored_rows(land.stored_prices), land.bar_feed), PRICE_KEY)
 
 
-def incremental_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Appends the labels that bars after each stored ticker's last day complete; returns what was added."""
+def incremental_targets(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Appends the labels that bars after each stored ticker's last day complete; returns what was added.
+
+    Rows go to the table ``targets`` in ``store_folder``, where keys already stored are
+    skipped; without one a new store is made.
+    """
     land = Landing(spark, root)
-    store = TableStore(spark, fresh_dir(spark, "incremental-targets"))
+    store = TableStore(spark, store_folder or fresh_dir(spark, "incremental-targets"))
     return store.append("targets", INC.incremental_targets(stored_rows(land.stored_prices), land.bar_feed), PRICE_KEY)
 
 
