@@ -17,6 +17,7 @@ from tickframe.schemas import FEATURES, TARGETS, versioned
 from tickframe.session import fresh_dir
 from tickframe.sources.landing import Landing, landing_path
 from tickframe.sources.tables import TableStore
+from tickframe.streaming import alerts as AL
 from tickframe.streaming import bars as SB
 
 
@@ -73,6 +74,14 @@ def stream_latest_bars(spark: SparkSession, root: str) -> DataFrame:
     return SB.current_latest_bars(store)
 
 
+def stream_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries whose newest bar moved far more than usual, found while the bar feed streams in."""
+    folder = fresh_dir(spark, "stream-alerts")
+    store = TableStore(spark, f"{folder}/tables")
+    AL.run_price_alerts(spark, feed_stream_path(root), store, f"{folder}/checkpoint")
+    return AL.current_alerts(store)
+
+
 # Reference SQL (DuckDB dialect): the final state of each stream equals the batch
 # result, so the batch reference SQL applies; the latest bar per symbol is stated here.
 def latest_bars_sql(clean_bars_sql: str) -> str:
