@@ -13,6 +13,7 @@ from tickframe.operators import forecast
 from tickframe.operators import indicators as I
 from tickframe.operators import macro as M
 from tickframe.operators import point_in_time as PT
+from tickframe.operators import portfolio as PF
 from tickframe.operators import profiles as P
 from tickframe.operators import replay as RP
 from tickframe.operators import research as R
@@ -85,6 +86,26 @@ def rsi_window_search(
     return RP.rsi_window_results(market.watchlist_bars(spark, root), windows, buy_below, sell_above)
 
 
+def portfolio_backtest(
+    spark: SparkSession, root: str, money: float = 1500.0, allocation: PF.Allocation = PF.Allocation(),
+    start: dt.date = B.DEFAULT_START, end: dt.date = B.DEFAULT_END, out: str | None = None,
+) -> DataFrame:
+    """Value, orders and losses per day of a portfolio that is invested anew every month.
+
+    The list of orders is written as Parquet to ``<out>/orders``, or under the checkpoint folder.
+    """
+    bars = materialize(market.watchlist_bars(spark, root, start, end))
+    rows = materialize(PF.analysed_closes(bars))
+    calendar = materialize(PF.trading_calendar(rows))
+    picks = materialize(PF.monthly_picks(rows, calendar, market.fundamentals_snapshot(spark, root), allocation))
+    held = materialize(PF.held_prices(picks, calendar, bars))
+    worth = PF.worth_per_unit(held)
+    invested = materialize(PF.period_money(calendar, worth, money))
+    orders = f"{out or fresh_dir(spark, 'portfolio')}/orders"
+    PF.orders(held, invested).write.parquet(orders)
+    return PF.daily_report(calendar, worth, invested, spark.read.parquet(orders))
+
+
 # Reference SQL (DuckDB dialect) over the landing tables.
 _STOCKS = f"""
 bars AS ({B.WATCHLIST_BARS_SQL}), {I.INDICATOR_CTES},
