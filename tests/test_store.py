@@ -133,3 +133,19 @@ def test_upsert_rewrites_only_the_batch_date_span(spark, tmp_path):
     # A later skip append sees the merged state.
     store.append("prices", _rows(spark, [("A", d1, 7.0, 7.0, 7.0, 7.0, 7.0)]), ["ticker", "date"], "skip")
     assert store.read("prices", PRICES).count() == 4
+
+
+def test_row_count_comes_from_the_commits(spark, tmp_path):
+    rows = lambda *ids: spark.createDataFrame([(i, "x") for i in ids], "id int, v string")
+    store = TableStore(spark, str(tmp_path))
+    assert store.row_count("t") == 0
+    store.create_tables({"t": rows(1).schema})
+    assert store.row_count("t") == 0
+    store.append("t", rows(1, 2, 3).repartition(3), ["id"])
+    store.append("t", rows(3, 4), ["id"])
+    store.append("t", rows(4), ["id"])
+    assert store.row_count("t") == TableStore(spark, str(tmp_path)).row_count("t") == 4
+    store.append_log("t", rows(9))
+    assert store.row_count("t") is None
+    store.write_snapshot("t", rows(7, 8))
+    assert store.row_count("t") == 2

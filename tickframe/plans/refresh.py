@@ -161,8 +161,15 @@ def together(*writes):
 
 
 def stored_shapes(store: TableStore) -> DataFrame:
-    """Row and column counts of every stored table, read back from the store."""
-    return ST.table_shapes({name: store.read(name, schema) for name, (schema, _, _) in TABLES.items()})
+    """Row and column counts of every stored table.
+
+    Rows were counted while they were written; only tables with corrected rows are read.
+    """
+    rows = {name: store.row_count(name) for name in TABLES}
+    known = [(name, n, len(TABLES[name][0])) for name, n in rows.items() if n is not None]
+    shapes = store.spark.createDataFrame(known, "table_name string, row_count bigint, column_count int")
+    unknown = {name: store.read(name, TABLES[name][0]) for name, n in rows.items() if n is None}
+    return shapes.unionByName(ST.table_shapes(unknown)) if unknown else shapes
 
 
 def write_dataset_csv(df: DataFrame, path: str) -> str:

@@ -16,6 +16,9 @@ nothing when a batch key is null, repeated, or already stored;
 so a rerun adds nothing. Accepted rows can be mirrored to a headerless CSV
 folder. Checks run as Spark jobs (``limit(1)`` probes and anti joins), never by
 collecting rows to the driver.
+
+Snapshots and appends count their rows while they write them and keep the number in the commit
+record, so the size of a table is known without reading it.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from functools import reduce
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,7 @@ from tickframe.session import fresh_dir
 
 # Change commits that readers put together before a table is written anew.
 MAX_CHANGES = 8
+_RECORD = "commit string, written_rows bigint"
 
 
 def _replace_span(folder: str) -> tuple[dt.date, dt.date] | None:
@@ -92,9 +96,9 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Commit names per table, read from the records once and then kept current
-        # by this writer's own commits.
-        self._known: dict[str, list[str]] = {}
+        # Commits per table with the rows each wrote, read from the records once and then
+        # kept current by this writer's own commits.
+        self._known: dict[str, dict[str, int | None]] = {}
         self._lock = threading.Lock()
 
     # ------------------------------------------------------------ layout
@@ -109,11 +113,11 @@ class TableStore:
         with self._lock:
             if table not in self._known:
                 try:
-                    records = self.spark.read.schema("commit string").json(f"{self.table_dir(table)}/commits/*")
-                    self._known[table] = sorted({row.commit for row in records.collect()})
+                    records = self.spark.read.schema(_RECORD).json(f"{self.table_dir(table)}/commits/*")
+                    self._known[table] = {row.commit: row.written_rows for row in records.collect()}
                 except AnalysisException:
-                    self._known[table] = []
-            return list(self._known[table])
+                    self._known[table] = {}
+            return sorted(self._known[table])
 
     def _commits(self, table: str) -> list[str]:
         """Committed data folders of a table from the latest snapshot on, oldest first.
@@ -129,6 +133,15 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return bool(self._commits(table))
 
+    def row_count(self, table: str) -> int | None:
+        """Rows of a table by its commit records; None where only reading it can tell.
+
+        That is so after a commit that replaces or corrects rows, and for commits without a count.
+        """
+        names = [folder.rsplit("/", 1)[1] for folder in self._commits(table)]
+        counts = [self._known[table][n] if n.split("-")[1] in ("snapshot", "append") else None for n in names]
+        return None if None in counts else sum(counts)
+
     def read(self, table: str, schema: T.StructType | str) -> DataFrame:
         """The committed rows of a table; an absent table reads as empty.
 
@@ -150,13 +163,14 @@ class TableStore:
 
     # ------------------------------------------------------------ writes
 
-    def _write(self, table: str, kind: str, df: DataFrame, mirror_csv: bool = False) -> str:
+    def _write(self, table: str, kind: str, df: DataFrame, mirror_csv: bool = False, count: bool = False) -> str:
         """Writes the rows, then their CSV mirror, then the record that makes both count."""
-        name, folder = self._write_data(table, kind, df)
+        written = Observation()
+        name, folder = self._write_data(table, kind, df.observe(written, F.count(F.lit(1)).alias("rows")) if count else df)
         if mirror_csv:
             rows = self.spark.read.schema(df.schema).parquet(folder)
             rows.write.mode("errorifexists").option("header", False).csv(f"{self.csv_dir(table)}/{name}")
-        self._record(table, name)
+        self._record(table, name, written.get.get("rows") if count else None)
         return folder
 
     def _write_data(self, table: str, kind: str, df: DataFrame) -> tuple[str, str]:
@@ -167,15 +181,15 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return name, folder
 
-    def _record(self, table: str, name: str) -> None:
-        record = self.spark.createDataFrame([(name,)], "commit string").coalesce(1)
+    def _record(self, table: str, name: str, rows: int | None = None) -> None:
+        record = self.spark.createDataFrame([(name, rows)], _RECORD).coalesce(1)
         record.write.mode("errorifexists").json(f"{self.table_dir(table)}/commits/{name}")
         with self._lock:
-            self._known[table] = sorted(set(self._known[table]) | {name})
+            self._known[table][name] = rows
 
     def write_snapshot(self, table: str, df: DataFrame) -> DataFrame:
         """Replaces the whole table by ``df``; returns the written rows, read back."""
-        folder = self._write(table, "snapshot", df)
+        folder = self._write(table, "snapshot", df, count=True)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def append(
@@ -206,7 +220,7 @@ class TableStore:
         if on_conflict == "error" and not batch.join(stored_keys, key, "left_semi").isEmpty():
             raise KeyConflictError(f"{table}: batch has keys that are already stored")
         accepted = batch if on_conflict == "error" else batch.join(stored_keys, key, "left_anti")
-        folder = self._write(table, "append", accepted, mirror_csv)
+        folder = self._write(table, "append", accepted, mirror_csv, count=True)
         return self.spark.read.schema(batch.schema).parquet(folder)
 
     @staticmethod
