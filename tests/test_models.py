@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tickframe.operators import models as ML
@@ -31,6 +32,19 @@ def test_direction_model_learns_a_separable_rule(spark):
     assert accuracy > 0.9
 
 
+def test_models_score_after_the_session_observed_a_dataframe(spark):
+    # Made-up rows for the test: higher prices go up.
+    rows = [("T", dt.date(2022, 6, 1) + dt.timedelta(days=i), 10.0 + i % 13, 1000.0, 1e9, 12.0, int(i % 13 > 6)) for i in range(400)]
+    df = spark.createDataFrame(
+        rows, "ticker string, date date, close double, volume double, market_cap double, pe_ratio double, target_5d int")
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 400
+    scored = ML.direction_model(df, dt.date(2023, 1, 1)).collect()
+    assert len(scored) == sum(r[1] >= dt.date(2023, 1, 1) for r in rows)
+    assert all(r.probability_up is not None for r in scored)
+
+
 def test_direction_model_on_landing_data(spark, sf01):
     scored = market.direction_model_5d(spark, sf01)
     model = market.model_dataset(spark, sf01)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.schemas import INDICATORS
-from tickframe.session import materialize
+from tickframe.session import fresh_dir, materialize
 
 DEFAULT_SPLIT = dt.date(2023, 1, 1)
 # Rows whose labels could reach into the scored period are held out of training.
@@ -51,6 +51,17 @@ def _classifier(inputs: list[str]) -> Pipeline:
     return Pipeline(stages=[assembler, scaler, classifier])
 
 
+def _fitted(train: DataFrame, inputs: list[str]) -> PipelineModel:
+    """A classifier fitted on ``train``, written to the checkpoint folder and read back.
+
+    A freshly fitted one keeps a training summary with the session in it, and that can't be
+    sent to tasks once the session has observed a DataFrame.
+    """
+    folder = fresh_dir(train.sparkSession, "direction-model")
+    _classifier(inputs).fit(train).save(folder)
+    return PipelineModel.load(folder)
+
+
 def _scored(predictions: DataFrame, extra: list[str]) -> DataFrame:
     return predictions.select(
         "ticker",
@@ -85,8 +96,7 @@ def _fit_and_score(rows: DataFrame, inputs: list[str], start: dt.date, end: dt.d
                 F.lit(None).cast("int").alias("predicted_5d")]
     if train.isEmpty():
         return wanted.select(*unscored)
-    fitted = _classifier(inputs).fit(train)
-    return _scored(fitted.transform(wanted.where(complete)), extra).unionByName(wanted.where(~complete).select(*unscored))
+    return _scored(_fitted(train, inputs).transform(wanted.where(complete)), extra).unionByName(wanted.where(~complete).select(*unscored))
 
 
 def direction_model(model_rows: DataFrame, split_date: dt.date = DEFAULT_SPLIT) -> DataFrame:
