@@ -100,6 +100,18 @@ def test_url_rules_and_held_out_accuracy(spark, tables):
     assert right / 600 > 0.98
 
 
+def test_every_url_trains_the_filter(spark):
+    # Made-up addresses, each of them twice.
+    n = 25_000
+    urls = [(f"{kind}{i}.com/", kind == "shop") for kind in ("shop", "casino") for i in range(n)]
+    model = url_filter.trained_classifier(spark.createDataFrame(urls * 2, "_read string, _good boolean"))
+    anything = url_filter._sequences([""])[0][0, 0] & (url_filter.SLOTS - 1)  # the context of no letters
+    for markov, good in ((model.accepted, True), (model.rejected, False)):
+        letters = sum(len(url) + 1 for url, kind in urls if kind == good)
+        assert 0.78 < markov.total[anything] / letters < 0.82  # a fifth calibrates the threshold
+    assert model.score("shop77.com/") >= model.threshold > model.score("casino77.com/")
+
+
 def test_surrogates_are_distinct_and_consistent(spark):
     # Made-up personal data.
     rows = [(1, "Call +1 (212) 555-0101 or +1 212 555 0101."), (2, "Mr John Smith, john.smith@a.example.com, 10.0.0.7"),
