@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from sql_rows import assert_same_rows, duck
 from tickframe.plans import store as S
 from tickframe.schemas import PRICES
+from tickframe.session import checkpoint_root
 from tickframe.sources.landing import Landing
 from tickframe.sources.tables import KeyConflictError, TableStore
 
@@ -149,3 +151,18 @@ def test_row_count_comes_from_the_commits(spark, tmp_path):
     assert store.row_count("t") is None
     store.write_snapshot("t", rows(7, 8))
     assert store.row_count("t") == 2
+
+
+def test_appends_write_only_new_rows_and_refuse_bad_keys(spark, tmp_path):
+    store, schema = TableStore(spark, str(tmp_path)), "ticker string, date date, close double"
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(200)]
+    batch = spark.createDataFrame([(t, d, 1.0) for t in ("A", "B") for d in days], schema)
+    key, staged = ["ticker", "date"], lambda: len(list(pathlib.Path(checkpoint_root(spark).removeprefix("file:")).glob("staged-fresh-*")))
+    before = staged()
+    assert store.append("fresh", batch.where(F.col("date") < days[150]), key).count() == 300
+    assert {tuple(r)[:2] for r in store.append("fresh", batch, key).collect()} == {(t, d) for t in ("A", "B") for d in days[150:]}
+    assert store.row_count("fresh") == 400 and staged() == before
+    for bad in ([("A", days[0], 2.0)] * 2, [("C", None, 2.0)], [(None, days[0], 2.0)]):
+        with pytest.raises(KeyConflictError):
+            store.append("fresh", spark.createDataFrame(bad, schema), key)
+    assert store.row_count("fresh") == 400
