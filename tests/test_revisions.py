@@ -8,6 +8,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.plans import market, revisions
 from tickframe.plans.refresh import KEY, TABLES
@@ -63,6 +64,19 @@ def test_only_bars_that_windows_reach_are_worked_out_again(spark, tmp_path):
     assert {r.ticker for r in reached} == {"A"} and min(r.date for r in reached) == days[150 - 69] and len(reached) == 119
 
 
+def test_a_late_bar_reaches_only_its_neighbours(spark):
+    days = [dt.date(2021, 1, 1) + dt.timedelta(days=i) for i in range(400)]
+    bars = spark.createDataFrame([(t, d, t == "A" and i in (200, 390)) for t in "AB" for i, d in enumerate(days)], "ticker string, date date, changed boolean")
+    near = revisions.bars_near_changes(bars.withColumn("since", F.lit(days[200]))).cache()
+    assert {(r.ticker, r.date) for r in near.collect()} == {("A", days[i]) for i in [*range(151, 250), *range(341, 400)]}
+    touched = spark.createDataFrame([("A", days[200]), ("C", revisions.ALWAYS)], "ticker string, since date")
+    spans = {run: {tuple(r) for r in revisions.spans_of(near, run, touched).collect()} for run in ("features", "labels")}
+    whole = ("C", revisions.ALWAYS, revisions.FOREVER)
+    assert spans == {"features": {("A", days[200], days[249]), ("A", days[390], days[399]), whole},
+                     "labels": {("A", days[180], days[200]), ("A", days[370], days[390]), whole}}
+    assert revisions.in_spans(bars, revisions.spans_of(near, "labels", touched)).count() == 42
+
+
 def test_changes_of_a_table(spark, tmp_path):
     schema = "ticker string, date date, close double"
     day, store = dt.date(2024, 1, 2), TableStore(spark, str(tmp_path))

@@ -1,10 +1,10 @@
 """Keeping every stored table in line with late, re-adjusted and changed deliveries.
 
 A run reads only what landed since the last one. New deliveries are reduced to clean bars and
-compared with the stored ones, which gives each symbol's earliest changed day. Indicators and
-labels are worked out again from that day on, with as many earlier bars as their windows
-reach; everything before it stays as it is. Tables whose size is bounded by the lookup files
-and the calendar (benchmarks, macro values) are derived anew from the stored clean bars.
+compared with the stored ones, which gives the changed bars. Indicators and labels are worked
+out again only where their windows reach a changed bar; everything else stays as it is. Tables
+whose size is bounded by the lookup files and the calendar (benchmarks, macro values) are
+derived anew from the stored clean bars.
 
 The clean bars and the mark of the last run are written last: a run that stops part-way is
 simply run again.
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.joins import broadcast_if_small
@@ -27,12 +27,12 @@ from tickframe.operators.incremental import FEATURE_HISTORY, LABEL_HISTORY
 from tickframe.plans.recurring import RUN_DAYS
 from tickframe.plans.refresh import KEY, TABLES, together
 from tickframe.schemas import ASSETS, BENCHMARK_KINDS, PRICES, PROFILE_COLUMNS
-from tickframe.session import fresh_dir
+from tickframe.session import fresh_dir, joins_within_series
 from tickframe.sources.landing import LandingOn
 from tickframe.sources.lookup_files import read_lookup_files
 from tickframe.sources.tables import TableStore, changes, with_changes
 
-ALWAYS = dt.date(1800, 1, 1)
+ALWAYS, FOREVER = dt.date(1800, 1, 1), dt.date(9999, 12, 31)
 MARK = "run_date date, start date, end date"
 REPORT = "run_date date, table_name string, rows_added bigint, rows_changed bigint, rows_removed bigint, rows_stored bigint"
 
@@ -49,6 +49,13 @@ def earliest_changes(changed: DataFrame, wanted: DataFrame, wanted_before: DataF
     return bars.unionByName(whole).groupBy("ticker").agg(F.min("since").alias("since"))
 
 
+def replaceable_bars(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored bars of the symbols and years in ``delivered``; no others meet a delivered bar."""
+    year = F.year("date").alias("year")
+    years = broadcast_if_small(delivered.select("ticker", year).distinct())
+    return stored.select("*", year).join(years, ["ticker", "year"], "left_semi").select(stored.columns)
+
+
 def reached_bars(bars: DataFrame, touched: DataFrame) -> DataFrame:
     """The bars of touched symbols from ``since`` on and those before it that windows reach.
 
@@ -59,6 +66,40 @@ def reached_bars(bars: DataFrame, touched: DataFrame) -> DataFrame:
     return numbered.where(F.col("back") <= FEATURE_HISTORY + LABEL_HISTORY)
 
 
+def bars_near_changes(bars: DataFrame) -> DataFrame:
+    """The bars that are needed to work out again what changed bars (column ``changed``) have a part in.
+
+    ``features`` and ``labels`` number the runs of successive bars whose indicators or labels may
+    differ, and are null elsewhere.
+    """
+    onward, back = (Window.partitionBy("ticker").orderBy(day) for day in (F.col("date"), F.col("date").desc()))
+    changed_bar = F.when(F.col("changed"), F.col("bar"))
+    placed = bars.withColumn("bar", F.row_number().over(onward)).select(
+        "*", (F.col("bar") - F.max(changed_bar).over(onward)).alias("since_change"), (F.min(changed_bar).over(back) - F.col("bar")).alias("to_change"))
+
+    def run(reached: Column) -> Column:
+        reached = F.coalesce(reached, F.lit(False))
+        return F.when(reached, F.count_if(~reached).over(onward))
+
+    numbered = placed.select("*", run(F.col("since_change") <= FEATURE_HISTORY).alias("features"), run(F.col("to_change") <= LABEL_HISTORY).alias("labels"))
+    near = (F.col("since_change") <= FEATURE_HISTORY) | (F.col("to_change") <= FEATURE_HISTORY)
+    return numbered.where(near).select(*bars.columns, "features", "labels")
+
+
+def spans_of(near: DataFrame, run: str, touched: DataFrame) -> DataFrame:
+    """(ticker, first, last) of each run of bars, and all days of symbols that are worked out anew."""
+    runs = near.where(F.col(run).isNotNull() & (F.col("since") > F.lit(ALWAYS))).groupBy("ticker", run).agg(
+        F.min("date").alias("first"), F.max("date").alias("last")).drop(run)
+    whole = touched.where(F.col("since") == F.lit(ALWAYS)).select("ticker", F.lit(ALWAYS).alias("first"), F.lit(FOREVER).alias("last"))
+    return runs.unionByName(whole)
+
+
+def in_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows whose day lies in a span of their symbol."""
+    inside = (rows["ticker"] == spans["ticker"]) & rows["date"].between(spans["first"], spans["last"])
+    return rows.join(spans, inside, "left_semi")
+
+
 def apply_run(
     store: TableStore, root: str, day: dt.date, start: dt.date = B.DEFAULT_START, end: dt.date = B.DEFAULT_END,
     symbols: DataFrame | None = None, lookup_lines: DataFrame | None = None,
@@ -78,8 +119,10 @@ def apply_run(
 
     # Clean bars of all symbols: new deliveries are later than every stored one.
     bars_before = store.read("_bars", PRICES)
-    changed = store.write_snapshot("_changed_bars", changes(B.clean_bars(landed.bar_feed), bars_before, KEY, removing=whole))
-    bars = with_changes(bars_before, changed, KEY)
+    compared = bars_before if whole else replaceable_bars(bars_before, B.landed_bars(landed.bar_feed))
+    staged, changed = store.stage_revision("_bars", changes(B.clean_bars(landed.bar_feed), compared, KEY, removing=whole), KEY)
+    marked = with_changes(bars_before.withColumn("changed", F.lit(False)), changed.withColumn("changed", F.lit(True)), KEY)
+    bars = marked.drop("changed")
 
     wanted = B.requested_symbols(every.watchlist if symbols is None else symbols)
     wanted_before = store.read("_symbols", "ticker string")
@@ -88,12 +131,12 @@ def apply_run(
     else:
         touched = earliest_changes(changed, wanted, wanted_before).where(F.col("since") < F.lit(end))
     touched = store.write_snapshot("_touched", touched)
-    in_range = B.in_date_range(bars.join(broadcast_if_small(wanted), "ticker", "left_semi"), start, end)
-    reached = store.write_snapshot("_reached_bars", reached_bars(in_range, touched))
-    series = reached.drop("since", "back")
-    labelled_since = touched.join(
-        reached.where(F.col("back") <= LABEL_HISTORY).groupBy("ticker").agg(F.min("date").alias("first")), "ticker", "left"
-    ).select("ticker", F.least("since", "first").alias("since"))
+    in_range = B.in_date_range(marked.join(broadcast_if_small(wanted), "ticker", "left_semi"), start, end)
+    reached = reached_bars(in_range, touched).drop("back").withColumn("changed", F.col("changed") | (F.col("since") == F.lit(ALWAYS)))
+    near = store.write_snapshot("_reached_bars", bars_near_changes(reached))
+    series = near.select(*PRICES.fieldNames())
+    features_in, labels_in = (
+        broadcast_if_small(store.write_snapshot(f"_{run}_spans", spans_of(near, run, touched))) for run in ("features", "labels"))
 
     # Profiles: a later response replaces an earlier one; looked-up benchmarks are attached to all.
     parsed = store.write_snapshot("_new_profiles", P.parse_profiles(landed.profile_responses))
@@ -108,13 +151,10 @@ def apply_run(
     observed = M.parse_macro_series(every.macro_observations)
     macro = M.macro_dataset(M.inflation_yoy(observed), M.interest_rate(observed), M.vix_from_bars(bars, day))
 
-    def since(rows: DataFrame, first: DataFrame) -> DataFrame:
-        return rows.join(first, "ticker").where(F.col("date") >= F.col("since")).select(rows.columns)
-
     fresh = {
-        "prices": (since(series, touched), since(stored("prices"), touched)),
-        "features": (since(I.price_features(series), touched), since(stored("features"), touched)),
-        "targets": (since(I.forward_targets(series), labelled_since), since(stored("targets"), labelled_since)),
+        "prices": (in_spans(series, features_in), in_spans(stored("prices"), features_in)),
+        "features": (in_spans(I.price_features(series), features_in), in_spans(stored("features"), features_in)),
+        "targets": (in_spans(I.forward_targets(series), labels_in), in_spans(stored("targets"), labels_in)),
         "fundamentals": (P.fundamentals_snapshot(parsed), stored("fundamentals")),
         "assets": (assets, stored("assets")),
         **{f"{k}_prices": (BM.benchmark_prices_from(benchmark_bars, assets, k, day), stored(f"{k}_prices")) for k in BENCHMARK_KINDS},
@@ -129,10 +169,11 @@ def apply_run(
         n = store.revise(name, changes(new.select(*schema.fieldNames()), old, key, removing), key)
         return day, name, n["added"], n["changed"], n["removed"], rows_before.get(name, 0) + n["added"] - n["removed"]
 
-    report = together(*[lambda name=name: revise(name) for name in fresh])
+    with joins_within_series(spark):
+        report = together(*[lambda name=name: revise(name) for name in fresh])
     store.write_snapshot("_last_report", spark.createDataFrame(report, REPORT))
     store.write_snapshot("_symbols", wanted)
-    store.revise("_bars", changed, KEY)
+    store.commit_revision("_bars", staged, changed)
     store.write_snapshot("_mark", spark.createDataFrame([(day, start, end)], MARK))
     return report
 
