@@ -97,6 +97,18 @@ def test_token_alignment(spark, texts, tmp_path, monkeypatch):
     assert found == aligned_by_hand(every)
 
 
+def test_new_words_are_tokenised_together():
+    aligner = token_alignment.aligner_for(f"{FOLDER}/{token_alignment.BYTE_VOCABULARY}", f"{FOLDER}/{token_alignment.PIECE_VOCABULARY}")
+    # Made-up words; the one with the mark for a space spoils the text that it shares with 31 others.
+    words = [f"wo{k}rd's" if k % 3 else f"éx{k}\n-{k}" for k in range(100)]
+    words[40] = "a▁b"
+    found = aligner._encoded_together(words)
+    assert list(found) == words[:32] + words[64:]
+    assert list(found.values()) == [tuple(ids) for ids in aligner._encoded(list(found))]
+    assert aligner._words(words) == [ids and tuple(ids) if w in found else ids for w, ids in zip(words, aligner._encoded(words))]
+    assert aligner._encoded_together([]) == {}
+
+
 def test_token_groups_spell_both_sides(spark):
     rows = [(1, "Green houses by the river."), (2, None)]
     paths = f"{FOLDER}/{token_alignment.BYTE_VOCABULARY}", f"{FOLDER}/{token_alignment.PIECE_VOCABULARY}"

@@ -18,7 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from typing import Any, NamedTuple
 
@@ -38,6 +38,8 @@ SPACE_MARK = "▁"
 # Words, and windows, that a worker remembers before it starts to forget old ones.
 REMEMBERED = 100_000
 LONGEST_WORD = 60
+# New words that a tokenizer gets in one text.
+WORDS_AT_ONCE = 32
 # Bytes of text that a worker aligns at once.
 TEXT_AT_ONCE = 2_000_000
 # Large odd numbers that spread ids over 64 bits.
@@ -45,9 +47,13 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
 class Tokens(NamedTuple):
-    """A tokenizer: ids of a space and each text, and the bytes that each id stands for."""
+    """A tokenizer: ids of a space and each text, and the bytes that each id stands for.
+
+    ``encode_words`` does the same for texts of short words with one space between them.
+    """
 
     encode: Callable[[list[str]], list[list[int]]]
+    encode_words: Callable[[list[str]], list[list[int]]]
     spelling: list[bytes]
 
 
@@ -79,7 +85,7 @@ def byte_tokens(path: str) -> Tokens:
         return [short.encode_ordinary(" " + text) if len(text) <= LONGEST_WORD else tokenizer.encode(" " + text, add_special_tokens=False).ids
                 for text in texts]
 
-    return Tokens(encode, sorted(ranks, key=ranks.get))
+    return Tokens(encode, lambda texts: [short.encode_ordinary(" " + text) for text in texts], sorted(ranks, key=ranks.get))
 
 
 def piece_tokens(path: str) -> Tokens:
@@ -89,7 +95,8 @@ def piece_tokens(path: str) -> Tokens:
     model = SentencePieceProcessor(model_file=path)
     pieces = [model.id_to_piece(k) for k in range(model.vocab_size())]
     spelling = [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace(SPACE_MARK, " ").encode() for k, p in enumerate(pieces)]
-    return Tokens(lambda texts: model.encode(texts, num_threads=1), spelling)
+    encode = partial(model.encode, num_threads=1)
+    return Tokens(encode, encode, spelling)
 
 
 class Memory(dict):
@@ -157,9 +164,29 @@ class Aligner:
     def _words(self, words: list[str]) -> list[tuple[bytes, bytes] | None]:
         """Ids of words, each after a space; None for a word that borders on more white space."""
         apart = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
-        found = dict(zip(apart, self._encoded(apart)))
+        short = [w for w in apart if len(w) <= LONGEST_WORD]
+        found = self._encoded_together(short)
+        others = [w for w in apart if w not in found]
+        found.update(zip(others, self._encoded(others)))
         return [found.get(w) for w in words]
 
+    def _encoded_together(self, words: list[str]) -> dict[str, tuple[bytes, bytes]]:
+        """Ids of short words, many to a text; words of a text that a side does not spell are left out."""
+        texts = [" ".join(words[at: at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        wanted = [b" " + text.encode() for text in texts]
+        both, right = [side.encode_words(texts) for side in self.sides], np.ones(len(texts), bool)
+        for side, found in zip(self.sides, both):
+            right &= np.array([b"".join([side.spelling[k] for k in ids]) == text for ids, text in zip(found, wanted)], bool)
+        chosen = np.flatnonzero(right).tolist()
+        words = [w for k in chosen for w in words[k * WORDS_AT_ONCE: (k + 1) * WORDS_AT_ONCE]]
+        # Every word ends with a token, as no token runs on over a space.
+        word_ends, cut = np.cumsum([len(w.encode()) + 1 for w in words]), []
+        for found, sizes in zip(both, self.sizes):
+            flat = np.fromiter(chain.from_iterable([found[k] for k in chosen]), np.int32)
+            ends, ids = (4 * np.searchsorted(np.cumsum(sizes[flat]), word_ends, "right")).tolist(), flat.tobytes()
+            cut.append([ids[at:end] for at, end in zip([0, *ends], ends)])
+        return dict(zip(words, zip(*cut)))
+
     def tokenised(self, texts: pa.StringArray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Number of tokens of each text, and all ids one after another, for both sides.
 
